@@ -128,10 +128,12 @@ def jdbc_refresh(
         st.executeUpdate(f"DELETE FROM {table}")
         cols = ", ".join(f'"{c}"' for c in one.columns)
         st.executeUpdate(f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}")
-        conn.commit()
         rs = st.executeQuery(f"SELECT COUNT(*) FROM {table}")
         rs.next()
-        return int(rs.getLong(1))
+        rows = int(rs.getLong(1))
+        rs.close()
+        conn.commit()
+        return rows
     except Exception:
         conn.rollback()
         raise
