@@ -107,3 +107,18 @@ def format_gap(seconds: Column | str) -> Column:
         .when(ms == 0, F.lit("LEADER"))
         .otherwise(F.format_string("+%d.%03d", F.floor(ms / 1000), ms % 1000))
     )
+
+
+# Exact decimal form used for averaging and rounding measured seconds (microsecond precision).
+EXACT_SECONDS = "decimal(20,6)"
+
+
+def exact_avg_rounded(col: Column | str, places: int) -> Column:
+    """Aggregate: mean rounded half-up to ``places``, computed in decimal so a mean such as 24.975
+    rounds to 24.98 rather than following its nearest binary double down."""
+    return F.round(F.avg(_c(col).cast(EXACT_SECONDS)), places).cast("double")
+
+
+def round_half_up(col: Column | str, places: int) -> Column:
+    """A double rounded half-up to ``places`` on its decimal value."""
+    return F.round(_c(col).cast(EXACT_SECONDS), places).cast("double")

@@ -10,14 +10,19 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.session import configure
 from paddock.sources.raw import read_raw
 
 
 class RaceLake:
-    """Raw and silver tables of a lake rooted at ``root`` (one Parquet dataset per raw table)."""
+    """Raw and silver tables of a lake rooted at ``root`` (one Parquet dataset per raw table).
+
+    Instants are computed in UTC, so the session time zone is pinned to UTC (with adaptive
+    execution on) when a lake is opened.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = configure(spark)
         self.root = root
 
     def raw(self, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import concat_name
+from paddock.functions.columns import concat_name, exact_avg_rounded, round_half_up
 from paddock.lake import RaceLake
 from paddock.operators.dedup import latest_per_key
 from paddock.operators.joins import asof_join, nearest_match
@@ -90,7 +90,7 @@ def pit_summary(pit: DataFrame) -> DataFrame:
     """Per session and car: stops (null durations included) and mean duration to 2 places."""
     return pit.groupBy("session_key", "driver_number").agg(
         F.count("*").alias("stop_count"),
-        F.round(F.avg("pit_duration_seconds"), 2).alias("avg_pit_duration"),
+        exact_avg_rounded("pit_duration_seconds", 2).alias("avg_pit_duration"),
     )
 
 
@@ -98,7 +98,7 @@ def best_laps(laps: DataFrame) -> DataFrame:
     """Per session and car: least timed lap that is not a pit-out lap (null flag excluded)."""
     ok = laps.filter(F.col("lap_duration").isNotNull() & (F.col("is_pit_out_lap") == F.lit(False)))
     return ok.groupBy("session_key", "driver_number").agg(
-        F.round(F.min("lap_duration"), 3).alias("best_lap_time")
+        round_half_up(F.min("lap_duration"), 3).alias("best_lap_time")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import blank_to_null, concat_name
+from paddock.functions.columns import blank_to_null, concat_name, exact_avg_rounded
 from paddock.lake import RaceLake
 from paddock.operators.dedup import latest_per_key
 from paddock.operators.nesting import ordered_list
@@ -336,8 +336,6 @@ def schedule_rows(sessions: DataFrame, results: DataFrame, drivers: DataFrame) -
     races = season_race_rows(sessions, results, drivers).select(
         "session_key", "round", "winner_name", "winner_team_colour"
     )
-    bridged = gold.race_bridge(sessions, results).select("session_key")
-    races = races.join(bridged, "session_key", "inner")
     seq = Window.partitionBy("series", "year").orderBy(F.col("date_start").asc_nulls_first(), F.col("session_key"))
     j = sessions.join(races, "session_key", "left")
     return j.select(
@@ -354,13 +352,22 @@ def schedule_rows(sessions: DataFrame, results: DataFrame, drivers: DataFrame) -
         "winner_name",
         "winner_team_colour",
         F.row_number().over(seq).alias("seq"),
+        "circuit_short_name",
+        "country_name",
+        "location",
     )
 
 
+SCHEDULE_COLUMNS = (
+    "session_key", "series", "year", "meeting_key", "circuit_key", "session_type", "session_name",
+    "date_start", "date_end", "round", "winner_name", "winner_team_colour", "seq",
+)
+
+
 def schedule_sessions(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Every session of each season in time order."""
     lake = RaceLake(spark, root)
-    s = schedule_rows(lake.sessions, lake.results, lake.drivers)
+    s = schedule_rows(lake.sessions, lake.results, lake.drivers).select(*SCHEDULE_COLUMNS)
     return s if year is None else s.filter(F.col("year") == year)
 
 
@@ -377,8 +384,7 @@ def event_sessions(sessions_like: DataFrame) -> DataFrame:
 def schedule_events(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Season calendar: events by circuit with labels, round, winner and ordered sessions."""
     lake = RaceLake(spark, root)
-    s = schedule_rows(lake.sessions, lake.results, lake.drivers).drop("circuit_short_name")
-    s = s.join(lake.sessions.select("session_key", "circuit_short_name", "country_name", "location"), "session_key")
+    s = schedule_rows(lake.sessions, lake.results, lake.drivers)
     if year is not None:
         s = s.filter(F.col("year") == year)
     e = event_sessions(s)
@@ -524,8 +530,8 @@ def head_to_head_season(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(p2 < p1).alias("d2_race_wins"),
         F.count_if(g1 < g2).alias("d1_quali_wins"),
         F.count_if(g2 < g1).alias("d2_quali_wins"),
-        F.coalesce(F.round(F.avg(p1), 1), F.lit(0.0)).alias("d1_avg_position"),
-        F.coalesce(F.round(F.avg(p2), 1), F.lit(0.0)).alias("d2_avg_position"),
+        F.coalesce(exact_avg_rounded(p1, 1), F.lit(0.0)).alias("d1_avg_position"),
+        F.coalesce(exact_avg_rounded(p2, 1), F.lit(0.0)).alias("d2_avg_position"),
         F.sum(F.coalesce("driver1_points", F.lit(0.0))).alias("d1_points"),
         F.sum(F.coalesce("driver2_points", F.lit(0.0))).alias("d2_points"),
         F.max("constructor_name").alias("constructor_name"),
