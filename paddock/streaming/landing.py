@@ -24,7 +24,7 @@ def land_deliveries(feed: DataFrame, path: str) -> None:
     )
 
 
-def delivery_stream(spark: SparkSession, feed_schema: T.StructType, path: str, files_per_batch: int = 8) -> DataFrame:
+def delivery_stream(spark: SparkSession, feed_schema: T.StructType, path: str, files_per_batch: int = 32) -> DataFrame:
     """Stream the landed deliveries under ``path``, a bounded number of files per micro-batch."""
     schema = T.StructType([*feed_schema.fields, T.StructField(DELIVERY, T.LongType())])
     return (

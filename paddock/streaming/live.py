@@ -172,13 +172,13 @@ def lap_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-def track_positions(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 8) -> DataFrame:
+def track_positions(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     """Process every position delivery landed under ``landing`` (resuming from ``base``'s checkpoint)."""
     _run(position_updates(delivery_stream(spark, schema, landing, files_per_batch)), f"{base}/checkpoint", f"{base}/board")
     return current_board(spark, f"{base}/board", POSITION_OUT)
 
 
-def track_laps(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 8) -> DataFrame:
+def track_laps(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     """Process every lap delivery landed under ``landing`` (resuming from ``base``'s checkpoint)."""
     _run(lap_updates(delivery_stream(spark, schema, landing, files_per_batch)), f"{base}/checkpoint", f"{base}/board")
     return current_board(spark, f"{base}/board", LAP_OUT)
