@@ -3,6 +3,7 @@
 from paddock.operators.dedup import latest_per_key
 from paddock.operators.joins import asof_join, nearest_match
 from paddock.operators.nesting import entries_map, ordered_list
+from paddock.operators.sorting import sort_nulls_last
 from paddock.operators.topk import top_k
 from paddock.operators.upsert import upsert, upsert_batches
 
@@ -12,6 +13,7 @@ __all__ = [
     "latest_per_key",
     "nearest_match",
     "ordered_list",
+    "sort_nulls_last",
     "top_k",
     "upsert",
     "upsert_batches",

@@ -86,6 +86,26 @@ def ingest_timing_feeds(spark: SparkSession, root: str, types: Sequence[str] = D
     return land_timing_feeds(spark, feeds, lake.race_sessions, work_path(spark, "bronze-timing"), types)
 
 
+def land_sessions(spark: SparkSession, race_sessions: DataFrame, path: str) -> DataFrame:
+    """Land session listings unchanged into a bronze table partitioned by season; only the seasons
+    in the batch are replaced. Returns the stored rows."""
+    replace_partitions(race_sessions, path, ["year"])
+    return read_stored(spark, path, race_sessions)
+
+
+def bronze_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """All session listings landed unchanged into a bronze table partitioned by season."""
+    lake = RaceLake(spark, root)
+    return land_sessions(spark, lake.race_sessions, work_path(spark, "bronze-sessions"))
+
+
+def scan_layer(spark: SparkSession, base: str, layer: str, name: str, years: Sequence[int] | None = None,
+               fmt: str = "parquet") -> DataFrame:
+    """Load a stored layer table (``base/<layer>/<name>``); a season filter prunes partitions."""
+    df = spark.read.format(fmt).load(f"{base.rstrip('/')}/{layer}/{name}")
+    return df if years is None else df.filter(F.col("year").isin(list(years)))
+
+
 def target_session_rows(spark: SparkSession, root: str, types: Sequence[str] = DEFAULT_SESSION_TYPES) -> DataFrame:
     """Lap rows of sessions whose latest listing has a chosen session type."""
     lake = RaceLake(spark, root)
@@ -311,7 +331,7 @@ def refresh(spark: SparkSession, lake: RaceLake, target: str, raise_on_failure:
         try:
             df = getattr(lake, name)
             rows = overwrite_table(df, path, LAYER_PARTITIONS)
-            stored[name] = read_stored(spark, path, df)
+            stored[name] = scan_layer(spark, target, "silver", name).select(*df.columns)
             report.append(("silver", name, "ok", rows))
         except Exception:
             report.append(("silver", name, "failed", None))

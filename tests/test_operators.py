@@ -96,3 +96,11 @@ def test_ordered_list_sorts_with_nulls_last_when_asked(spark):
         ordered_list([F.col("pos").isNull(), F.col("pos"), F.col("id")], [("id", F.col("id"))]).alias("xs")
     ).first()
     assert [x.id for x in out.xs] == ["a", "b", "c"]
+
+
+def test_sort_nulls_last_both_directions(spark):
+    from paddock.operators import sort_nulls_last
+
+    df = spark.createDataFrame([(1, 3), (2, None), (3, 1), (4, 2)], "id int, v int")
+    assert [r.id for r in sort_nulls_last(df, "v").collect()] == [3, 4, 1, 2]
+    assert [r.id for r in sort_nulls_last(df, "v", ascending=False).collect()] == [1, 4, 3, 2]

@@ -121,3 +121,9 @@ def test_lap_board_applies_corrections(spark):
         F.min("lap_duration").alias("best_lap_time"))
     expected = last.join(best, ["session_key", "driver_number"], "left")
     assert_same(spark_rows(board), spark_rows(expected))
+
+
+def test_bronze_sessions_round_trip(spark):
+    lake = RaceLake(spark, data_dir("odd"))
+    stored = pipeline.land_sessions(spark, lake.race_sessions, os.path.join(fresh("sessions"), "sessions"))
+    assert_same(spark_rows(stored), spark_rows(lake.race_sessions))
