@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 _RN = "__rn"
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], cluster_by: Sequence[str] | None = None
+) -> DataFrame:
     """One row per ``keys``: the first row under ``order`` (e.g. ``[F.col("fetch_id").desc()]``).
 
     Written as ``row_number() = 1`` so Spark inserts a group limit below the shuffle: each map task
     keeps only its best row per key before exchanging, the distributed form of a map-side combine.
     ``order`` should make the survivor unique; callers append tie-breakers for full determinism.
+
+    ``cluster_by`` (a prefix of ``keys``) hash-partitions the rows on those columns instead, so later
+    joins, windows and aggregations on the same columns reuse this one shuffle.
     """
+    if cluster_by:
+        df = df.repartition(*cluster_by)
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)

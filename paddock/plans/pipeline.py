@@ -561,9 +561,15 @@ def export(spark: SparkSession, lake: RaceLake, url: str, properties: dict | Non
 
 
 def embedded_database_url(spark: SparkSession) -> str:
-    """An in-memory embedded database URL private to this Spark driver process."""
+    """An in-memory embedded database URL private to this process (local sessions only).
+
+    On a cluster each executor would open its own in-memory copy, so a real database URL is
+    required there.
+    """
     import uuid
 
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("export_serving_tables needs a JDBC url on a cluster")
     return f"jdbc:derby:memory:paddock_{uuid.uuid4().hex[:10]};create=true"
 
 

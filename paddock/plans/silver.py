@@ -30,6 +30,11 @@ CONSTRUCTOR_JSON_SCHEMA = T.StructType(
 )
 
 
+# Timing feeds are clustered by (session, car): deduplication, the stint range join, the as-of
+# position join and per-car aggregates then share one shuffle of each feed.
+CAR = ["session_key", "driver_number"]
+
+
 def _session_years(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_key", "year")
 
@@ -81,7 +86,7 @@ def drivers_table(driver_payloads: DataFrame, sessions: DataFrame) -> DataFrame:
 def laps_table(lap_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Laps, the latest delivery winning per (session, car, lap); laps without times are kept."""
     latest = latest_per_key(
-        lap_feed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()]
+        lap_feed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()], cluster_by=CAR
     )
     return latest.join(_session_years(sessions), "session_key", "inner").select(
         "session_key",
@@ -116,6 +121,7 @@ def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
             F.col("lane_duration").desc_nulls_last(),
             F.col("stop_duration").desc_nulls_last(),
         ],
+        cluster_by=CAR,
     )
     return latest.join(_session_years(sessions), "session_key", "inner").select(
         "session_key",
@@ -132,7 +138,7 @@ def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
 def stints_table(stint_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Tyre stints with upper-cased compound and ``stint_laps = lap_end - lap_start``."""
     latest = latest_per_key(
-        stint_feed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()]
+        stint_feed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()], cluster_by=CAR
     )
     return latest.join(_session_years(sessions), "session_key", "inner").select(
         "session_key",
@@ -154,6 +160,7 @@ def position_table(position_feed: DataFrame, sessions: DataFrame) -> DataFrame:
         p,
         ["session_key", "driver_number", "__date"],
         [F.col("fetch_id").desc(), F.col("position").desc()],
+        cluster_by=CAR,
     )
     return latest.join(_session_years(sessions), "session_key", "inner").select(
         "session_key", "driver_number", F.col("__date").alias("date"), "year", "position"
