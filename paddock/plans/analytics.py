@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.lake import RaceLake
-from paddock.operators.dedup import latest_per_key
 from paddock.plans import gold
 
 # Quantiles reported by the approximate lap-time summary.
