@@ -85,10 +85,11 @@ def drivers_table(driver_payloads: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def laps_table(lap_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Laps, the latest delivery winning per (session, car, lap); laps without times are kept."""
+    listed = lap_feed.join(_session_years(sessions), "session_key", "inner")
     latest = latest_per_key(
-        lap_feed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()], cluster_by=CAR
+        listed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()], cluster_by=CAR
     )
-    return latest.join(_session_years(sessions), "session_key", "inner").select(
+    return latest.select(
         "session_key",
         "driver_number",
         "lap_number",
@@ -110,7 +111,7 @@ def laps_table(lap_feed: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Pit stops per (session, car, lap) with one duration: pit, else lane, else stop duration."""
-    p = pit_feed.withColumn("__date", parse_instant("date"))
+    p = pit_feed.join(_session_years(sessions), "session_key", "inner").withColumn("__date", parse_instant("date"))
     latest = latest_per_key(
         p,
         ["session_key", "driver_number", "lap_number"],
@@ -123,7 +124,7 @@ def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
         ],
         cluster_by=CAR,
     )
-    return latest.join(_session_years(sessions), "session_key", "inner").select(
+    return latest.select(
         "session_key",
         "driver_number",
         "lap_number",
@@ -137,10 +138,11 @@ def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def stints_table(stint_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Tyre stints with upper-cased compound and ``stint_laps = lap_end - lap_start``."""
+    listed = stint_feed.join(_session_years(sessions), "session_key", "inner")
     latest = latest_per_key(
-        stint_feed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()], cluster_by=CAR
+        listed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()], cluster_by=CAR
     )
-    return latest.join(_session_years(sessions), "session_key", "inner").select(
+    return latest.select(
         "session_key",
         "driver_number",
         "stint_number",
@@ -155,16 +157,18 @@ def stints_table(stint_feed: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def position_table(position_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Position events per (session, car, instant); unparseable dates are dropped."""
-    p = position_feed.withColumn("__date", parse_instant("date")).filter(F.col("__date").isNotNull())
+    p = (
+        position_feed.join(_session_years(sessions), "session_key", "inner")
+        .withColumn("__date", parse_instant("date"))
+        .filter(F.col("__date").isNotNull())
+    )
     latest = latest_per_key(
         p,
         ["session_key", "driver_number", "__date"],
         [F.col("fetch_id").desc(), F.col("position").desc()],
         cluster_by=CAR,
     )
-    return latest.join(_session_years(sessions), "session_key", "inner").select(
-        "session_key", "driver_number", F.col("__date").alias("date"), "year", "position"
-    )
+    return latest.select("session_key", "driver_number", F.col("__date").alias("date"), "year", "position")
 
 
 def race_control_table(control_messages: DataFrame, sessions: DataFrame) -> DataFrame:
