@@ -10,7 +10,7 @@ silver_sessions AS (
            circuit_short_name, country_code, country_name, location, gmt_offset
     FROM ses
 )
-SELECT session_key, strftime(timezone('Asia/Seoul', CAST(date_start AS TIMESTAMPTZ)), '%H:%M') AS local_time,
-       strftime(timezone('Asia/Seoul', CAST(date_start AS TIMESTAMPTZ)), '%a') AS weekday,
-       CAST(timezone('Asia/Seoul', CAST(date_start AS TIMESTAMPTZ)) AS DATE) AS local_date
+SELECT session_key, strftime(timezone('Asia/Seoul', timezone('UTC', date_start)), '%H:%M') AS local_time,
+       strftime(timezone('Asia/Seoul', timezone('UTC', date_start)), '%a') AS weekday,
+       CAST(timezone('Asia/Seoul', timezone('UTC', date_start)) AS DATE) AS local_date
 FROM silver_sessions WHERE date_start IS NOT NULL
