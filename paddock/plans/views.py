@@ -264,10 +264,10 @@ def team_roster(spark: SparkSession, root: str) -> DataFrame:
             ],
         ).alias("drivers")
     )
-    teams = F.broadcast(lake.teams.select(
+    teams = lake.teams.select(
         F.col("team_name").alias("constructor_name"), "full_name", "base_city", "engine_supplier",
         "team_principal", "world_championships",
-    ))
+    )
     j = cs.join(nested, ["series", "year", "target_round", "constructor_id"], "left").join(
         teams, "constructor_name", "left"
     )
