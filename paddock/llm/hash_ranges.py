@@ -31,9 +31,16 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]
 
 def record(schema: str, **columns) -> pa.RecordBatch:
     """A batch with the given columns of a schema; the others are null."""
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
     n = len(next(iter(columns.values())))
     arrays = {}
     for name, kind in (field.split() for field in schema.split(", ")):
         arrays[name] = pa.array(columns[name], kinds[kind]) if name in columns else pa.nulls(n, kinds[kind])
     return pa.RecordBatch.from_pydict(arrays)
+
+
+def in_blocks(rows: np.ndarray, block_bits: int) -> Iterator[tuple[int, slice]]:
+    """(block, where its rows are) of sorted row numbers; a block holds ``2 ** block_bits`` numbers."""
+    blocks, start = np.unique(rows >> block_bits, return_index=True)
+    for block, a, b in zip(blocks.tolist(), start, [*start[1:], len(rows)]):
+        yield block, slice(a, b)
