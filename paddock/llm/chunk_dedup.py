@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paddock.llm.hash_ranges import by_range, gathered, record
+from paddock.llm.hash_ranges import by_range, gathered, in_blocks, record
 from paddock.llm.tables import read_table, stored
 
 #: A random number for each byte value, the same in every run.
@@ -26,9 +26,11 @@ GEAR = np.array([xxh3_64_intdigest(bytes([b])) & 0xFFFFFFFF for b in range(256)]
 CUT_MASK = np.uint32(31 << 11)
 LEAST_CHUNK = 12
 #: Bytes of repeated chunks in a row that make a passage.
-LEAST_PASSAGE = 64
+LEAST_PASSAGE = 96
 #: Room for the places of a document's chunks in a chunk's number.
 PLACE_BITS = 23
+#: What is found out about chunks returns to documents in blocks of 2,048.
+BLOCK_BITS = 11
 
 CHUNKS = "row_number long, doc_id long, ends binary, repeated binary, range int, tokens binary, rows binary"
 
@@ -85,20 +87,18 @@ def chunk_digests(documents: DataFrame) -> DataFrame:
 
 
 def repeated_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row_number, earlier, later): places of chunks that earlier, or only later, batches have too."""
+    """(block, chunks, copies) per block of documents: the numbers of chunks that other batches have
+    too, and for each whether one of those is earlier."""
     tokens, chunks = gathered(batches)
     _, same, n = np.unique(tokens, return_inverse=True, return_counts=True)
     least = np.full(len(n), np.iinfo(np.int64).max)
     np.minimum.at(least, same, chunks)
     hit = n[same] > 1
-    chunks, is_first = chunks[hit], (least[same] == chunks)[hit]
+    chunks, copy = chunks[hit], (least[same] != chunks)[hit]
     order = np.argsort(chunks)
-    chunks, is_first = chunks[order], is_first[order]
-    rows, start = np.unique(chunks >> PLACE_BITS, return_index=True)
-    places = (chunks & (1 << PLACE_BITS) - 1).astype(np.int32)
-    parts = zip(np.split(places, start[1:]), np.split(is_first, start[1:]))
-    found = [(p[~f].tobytes(), p[f].tobytes()) for p, f in parts] if len(rows) else []
-    yield pa.RecordBatch.from_pydict({"row_number": rows, "earlier": pa.array([e for e, _ in found], pa.binary()), "later": pa.array([x for _, x in found], pa.binary())})
+    chunks, copy = chunks[order], copy[order]
+    found = [(block, chunks[at].tobytes(), copy[at].tobytes()) for block, at in in_blocks(chunks, PLACE_BITS + BLOCK_BITS)]
+    yield record("block long, chunks binary, copies binary", block=[f[0] for f in found], chunks=[f[1] for f in found], copies=[f[2] for f in found])
 
 
 def passages(ends: np.ndarray, repeated: np.ndarray, least: int = LEAST_PASSAGE) -> list[tuple[int, int]]:
@@ -118,28 +118,29 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     chunks = stored(chunk_digests(documents), "chunk-digests")
     far = chunks.where("range is not null").select("range", "tokens", "rows").repartition("range").mapInArrow(
-        repeated_elsewhere, "row_number long, earlier binary, later binary")
-    far = far.groupBy("row_number").agg(F.array_join(F.transform(F.collect_list("earlier"), F.hex), "").alias("earlier"),
-                                        F.array_join(F.transform(F.collect_list("later"), F.hex), "").alias("later"))
-    rows = chunks.where("row_number is not null").select("row_number", "doc_id", "ends", "repeated").join(far, "row_number", "left")
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for _, doc, ends, near, earlier, later in zip(*(c.to_pylist() for c in batch.columns)):
-                state = np.frombuffer(near, np.uint8).copy()
-                state[np.frombuffer(bytes.fromhex(later or ""), np.int32)] |= 2
-                state[np.frombuffer(bytes.fromhex(earlier or ""), np.int32)] = 1
-                ends = np.frombuffer(ends, np.int32)
-                if found := passages(ends, state > 0):
-                    out.append((doc, found, passages(ends, state == 1)))
-            pair = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            named = [[[{"start": a, "end": b} for a, b in row[i]] for row in out] for i in (1, 2)]
-            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in out], pa.int64()), pa.array(named[0], pair), pa.array(named[1], pair)],
-                                             names=["doc_id", "passages", "copies"])
+        repeated_elsewhere, "block long, chunks binary, copies binary")
+    block = F.shiftright("row_number", BLOCK_BITS).alias("block")
+    rows = chunks.where("row_number is not null").select(block, "row_number", "doc_id", "ends", "repeated")
+
+    def spans(near: pa.Table, far: pa.Table) -> pa.Table:
+        chunk = np.frombuffer(b"".join(far["chunks"].to_pylist()), np.int64)
+        copy = np.frombuffer(b"".join(far["copies"].to_pylist()), bool)
+        order = np.argsort(chunk)
+        chunk, copy = chunk[order], copy[order]
+        out = []
+        for row, doc, ends, repeated in zip(*(near[c].to_pylist() for c in ("row_number", "doc_id", "ends", "repeated"))):
+            state, ends = np.frombuffer(repeated, np.uint8).copy(), np.frombuffer(ends, np.int32)
+            own = slice(*np.searchsorted(chunk, [row << PLACE_BITS, row + 1 << PLACE_BITS]))
+            place = chunk[own] & (1 << PLACE_BITS) - 1
+            state[place] = np.where(copy[own] | (state[place] == 1), 1, 2)
+            if found := passages(ends, state > 0):
+                out.append((doc, found, passages(ends, state == 1)))
+        pair = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        named = [[[{"start": a, "end": b} for a, b in row[i]] for row in out] for i in (1, 2)]
+        return pa.table({"doc_id": pa.array([r[0] for r in out], pa.int64()), "passages": pa.array(named[0], pair), "copies": pa.array(named[1], pair)})
 
     kind = "array<struct<start:int,end:int>>"
-    return rows.mapInArrow(spans, f"doc_id long, passages {kind}, copies {kind}")
+    return rows.groupBy("block").cogroup(far.groupBy("block")).applyInArrow(spans, f"doc_id long, passages {kind}, copies {kind}")
 
 
 def cut_copies(documents: DataFrame) -> DataFrame:
