@@ -44,3 +44,15 @@ def in_blocks(rows: np.ndarray, block_bits: int) -> Iterator[tuple[int, slice]]:
     blocks, start = np.unique(rows >> block_bits, return_index=True)
     for block, a, b in zip(blocks.tolist(), start, [*start[1:], len(rows)]):
         yield block, slice(a, b)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all their second ones and so on. Small numbers then leave
+    long runs of zeros, which shuffles and files compress."""
+    return values.reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` packed."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).reshape(-1).view(kind)
