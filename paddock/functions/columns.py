@@ -25,27 +25,32 @@ def parse_instant(col: Column | str) -> Column:
     return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c))
 
 
+def _stripped(text: Column) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def clean_int(col: Column | str) -> Column:
     """Text to int: sign and digits only, surrounding white space ignored, overflow to null."""
-    t = F.trim(_c(col))
+    t = _stripped(_c(col))
     return F.when(t.rlike(INT_TEXT), t.try_cast("int"))
 
 
 def clean_long(col: Column | str) -> Column:
     """Text to bigint with the rules of :func:`clean_int`."""
-    t = F.trim(_c(col))
+    t = _stripped(_c(col))
     return F.when(t.rlike(INT_TEXT), t.try_cast("bigint"))
 
 
 def clean_double(col: Column | str) -> Column:
     """Decimal text to double; 'None', 'NaN', letters and empty text become null."""
-    t = F.trim(_c(col))
+    t = _stripped(_c(col))
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
 def clean_date(col: Column | str) -> Column:
     """yyyy-MM-dd text to a date; anything else to null."""
-    t = F.trim(_c(col))
+    t = _stripped(_c(col))
     return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
@@ -75,14 +80,14 @@ def id_name(driver_id: Column | str, code: Column | str) -> Column:
     d = _c(driver_id)
     parts = F.split(d, "_")
     first = F.get(parts, 0)
-    head = F.concat(F.upper(F.substring(first, 1, 1)), F.lower(F.substring(first, 2, 1 << 20)))
-    rest = F.upper(F.array_join(F.slice(parts, 2, 1 << 20), " "))
+    head = F.concat(F.upper(F.substring(first, 1, 1)), F.lower(F.substring(first, F.lit(2), F.length(first))))
+    rest = F.upper(F.array_join(F.slice(parts, 2, F.size(parts)), " "))
     return F.when(d.contains("_"), F.concat_ws(" ", head, rest)).otherwise(F.coalesce(_c(code), d))
 
 
 def _millis(seconds: Column) -> Column:
-    """Seconds to whole milliseconds, rounded half-up."""
-    return F.round(seconds * 1000).cast("bigint")
+    """Seconds to whole milliseconds, rounded half-up on the decimal value (8.0125 gives 8013)."""
+    return F.round(seconds.cast("decimal(30,9)") * 1000).cast("bigint")
 
 
 def format_lap_time(seconds: Column | str) -> Column:

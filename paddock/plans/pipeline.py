@@ -312,27 +312,41 @@ def _gold_frame(name: str, t: dict[str, DataFrame]) -> DataFrame:
     return t[name]
 
 
+# Silver tables that take their season from the session listings.
+NEED_SESSIONS = ("drivers", "laps", "pit", "stints", "position", "race_control")
+
+
 class RefreshFailed(RuntimeError):
-    """Raised after a refresh report when at least one table failed."""
+    """Raised after a refresh when at least one table failed; ``report`` says how each table fared."""
+
+    def __init__(self, errors: dict[str, str], report: DataFrame) -> None:
+        super().__init__("tables failed: " + "; ".join(f"{table}: {text}" for table, text in errors.items()))
+        self.errors, self.report = errors, report
 
 
 def refresh(spark: SparkSession, lake: RaceLake, target: str, raise_on_failure: bool = True) -> DataFrame:
     """Rebuild every silver table from the raw feeds, then every gold table from the stored silver
     tables; report status and rows per table and carry on past failures.
 
-    A gold table whose input failed is skipped. The report is returned (and the job raises
-    afterwards when asked to) so one broken table never hides the state of the others.
+    A table whose input failed is skipped. The report is stored under ``target/report`` and returned;
+    when a table failed and ``raise_on_failure`` is set, the job raises afterwards with the report
+    attached, so one broken table never hides the state of the others.
     """
     report: list[tuple] = []
+    errors: dict[str, str] = {}
     stored: dict[str, DataFrame] = {}
     for name in SILVER_TABLES:
+        if name in NEED_SESSIONS and "sessions" not in stored:
+            report.append(("silver", name, "skipped", None))
+            continue
         path = f"{target.rstrip('/')}/silver/{name}"
         try:
             df = getattr(lake, name)
             rows = overwrite_table(df, path, LAYER_PARTITIONS)
             stored[name] = scan_layer(spark, target, "silver", name).select(*df.columns)
             report.append(("silver", name, "ok", rows))
-        except Exception:
+        except Exception as error:
+            errors[f"silver.{name}"] = str(error).split("\n")[0]
             report.append(("silver", name, "failed", None))
     for name, inputs in GOLD_INPUTS.items():
         if any(i not in stored for i in inputs):
@@ -343,12 +357,13 @@ def refresh(spark: SparkSession, lake: RaceLake, target: str, raise_on_failure:
             df = _gold_frame(name, stored)
             rows = overwrite_table(df, path, LAYER_PARTITIONS)
             report.append(("gold", name, "ok", rows))
-        except Exception:
+        except Exception as error:
+            errors[f"gold.{name}"] = str(error).split("\n")[0]
             report.append(("gold", name, "failed", None))
     out = spark.createDataFrame(report, "layer string, table_name string, status string, rows_written bigint")
-    if raise_on_failure and any(r[2] == "failed" for r in report):
-        failed = [f"{r[0]}.{r[1]}" for r in report if r[2] == "failed"]
-        raise RefreshFailed(f"tables failed: {', '.join(failed)}")
+    overwrite_table(out, f"{target.rstrip('/')}/report")
+    if raise_on_failure and errors:
+        raise RefreshFailed(errors, out)
     return out
 
 
@@ -465,8 +480,10 @@ def quarantine(lake: RaceLake, target: str) -> dict[str, int]:
 
 
 def validate_timing_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Rule failure counts of every timing feed."""
-    return validation_counts(RaceLake(spark, root))
+    """Store failing rows in quarantine tables and passing rows beside them; return the failures per rule."""
+    lake = RaceLake(spark, root)
+    quarantine(lake, work_path(spark, "validated"))
+    return validation_counts(lake)
 
 
 # Serving export ----------------------------------------------------------------------------------

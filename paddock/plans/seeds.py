@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.lake import RaceLake
 from paddock.operators.upsert import upsert_batches
+from paddock.session import work_path
 
 # Circuit columns a later batch may change.
 CIRCUIT_UPDATE_COLUMNS = (
@@ -73,13 +74,17 @@ def write_catalogue(df: DataFrame, path: str) -> int:
 
 
 def merge_circuit_seeds(spark: SparkSession, root: str) -> DataFrame:
-    """Circuit catalogue after all seed batches."""
-    return RaceLake(spark, root).circuits
+    """Store the circuit catalogue after all seed batches in a new location and return it."""
+    path = work_path(spark, "circuits")
+    write_catalogue(RaceLake(spark, root).circuits, path)
+    return spark.read.parquet(path)
 
 
 def merge_team_seeds(spark: SparkSession, root: str) -> DataFrame:
-    """Team catalogue after all seed batches."""
-    return RaceLake(spark, root).teams
+    """Store the team catalogue after all seed batches in a new location and return it."""
+    path = work_path(spark, "teams")
+    write_catalogue(RaceLake(spark, root).teams, path)
+    return spark.read.parquet(path)
 
 
 def circuits_as_doubles(circuits: DataFrame) -> DataFrame:

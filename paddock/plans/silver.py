@@ -32,7 +32,6 @@ CONSTRUCTOR_JSON_SCHEMA = T.StructType(
 
 # Timing feeds are clustered by (session, car): deduplication, the stint range join, the as-of
 # position join and per-car aggregates then share one shuffle of each feed.
-CAR = ["session_key", "driver_number"]
 
 
 def _session_years(sessions: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def laps_table(lap_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Laps, the latest delivery winning per (session, car, lap); laps without times are kept."""
     listed = lap_feed.join(_session_years(sessions), "session_key", "inner")
     latest = latest_per_key(
-        listed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()], cluster_by=CAR
+        listed, ["session_key", "driver_number", "lap_number"], [F.col("fetch_id").desc()]
     )
     return latest.select(
         "session_key",
@@ -121,8 +120,7 @@ def pit_table(pit_feed: DataFrame, sessions: DataFrame) -> DataFrame:
             F.col("pit_duration").desc_nulls_last(),
             F.col("lane_duration").desc_nulls_last(),
             F.col("stop_duration").desc_nulls_last(),
-        ],
-        cluster_by=CAR,
+        ]
     )
     return latest.select(
         "session_key",
@@ -140,7 +138,7 @@ def stints_table(stint_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     """Tyre stints with upper-cased compound and ``stint_laps = lap_end - lap_start``."""
     listed = stint_feed.join(_session_years(sessions), "session_key", "inner")
     latest = latest_per_key(
-        listed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()], cluster_by=CAR
+        listed, ["session_key", "driver_number", "stint_number"], [F.col("fetch_id").desc()]
     )
     return latest.select(
         "session_key",
@@ -165,8 +163,7 @@ def position_table(position_feed: DataFrame, sessions: DataFrame) -> DataFrame:
     latest = latest_per_key(
         p,
         ["session_key", "driver_number", "__date"],
-        [F.col("fetch_id").desc(), F.col("position").desc()],
-        cluster_by=CAR,
+        [F.col("fetch_id").desc(), F.col("position").desc()]
     )
     return latest.select("session_key", "driver_number", F.col("__date").alias("date"), "year", "position")
 

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.dedup import latest_per_key
+from paddock.session import path_exists
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> bool:
     """Replace only the partitions present in ``df``; create the table when missing.
 
-    An empty batch is skipped without touching stored data. Returns whether anything was written.
+    An empty batch leaves stored data as it is, and a missing table is created empty. Returns whether
+    any rows were written.
     Writing the same batch twice leaves the same stored table as writing it once.
     """
-    if df.isEmpty():
+    empty = df.isEmpty()
+    if empty and path_exists(df.sparkSession, path):
         return False
     (
         df.write.format(fmt)
@@ -31,7 +34,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
         .partitionBy(*partition_cols)
         .save(path)
     )
-    return True
+    return not empty
 
 
 def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (), fmt: str = "parquet") -> int:
@@ -43,6 +46,7 @@ def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()
 
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(fmt).mode("overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")  # partitions of the previous version go too
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.save(path)
@@ -92,7 +96,8 @@ def jdbc_refresh(
 ) -> int | None:
     """Full refresh of one database table: last row per conflict key, swapped in one transaction.
 
-    Rows are deduplicated on ``key`` (the last row under ``order`` wins), loaded in parallel into a
+    Rows are deduplicated on ``key`` (the first row under ``order`` stays; without one, the greatest by the
+    other columns from left to right), loaded in parallel into a
     staging table by Spark's JDBC writer, then the target is emptied and refilled from staging in a
     single transaction, so readers see either the old or the new table. An empty input leaves the
     target untouched and returns None; otherwise returns the rows now in the target.
@@ -100,10 +105,10 @@ def jdbc_refresh(
     props = dict(properties or {})
     if df.isEmpty():
         return None
-    one = latest_per_key(df, list(key), list(order) or [F.lit(1)]) if key else df
+    one = latest_per_key(df, list(key), list(order) or [F.col(c).desc() for c in df.columns if c not in key]) if key else df
     staging = f"{table}_STAGING"
     writer = (
-        one.coalesce(num_partitions)
+        one.repartition(num_partitions)
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", staging)

@@ -72,3 +72,12 @@ def test_names(spark):
 def test_exact_average_rounds_half_up_on_the_decimal_value(spark):
     df = spark.createDataFrame([(24.97,), (24.975,), (24.98,)], "x double")
     assert df.select(exact_avg_rounded("x", 2)).first()[0] == 24.98
+
+
+def test_white_space_and_decimal_rounding(spark):
+    from paddock.functions import columns
+
+    row = spark.sql(r"select '\t5\n' as i, ' \t1.5 ' as d, 8.0125D as gap, 'kai_ardent_2' as id").select(
+        columns.clean_int("i").alias("i"), columns.clean_double("d").alias("d"), columns.format_lap_time("gap").alias("gap"),
+        columns.id_name("id", F.lit("KAI")).alias("name")).first()
+    assert tuple(row) == (5, 1.5, "8.013", "Kai ARDENT 2")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock.lake import RaceLake
 from paddock.plans import pipeline
+from paddock.sources import sinks
 from paddock.sources.sinks import read_stored
 from paddock.streaming import live
 from paddock.functions.columns import parse_instant
@@ -127,3 +129,32 @@ def test_bronze_sessions_round_trip(spark):
     lake = RaceLake(spark, data_dir("odd"))
     stored = pipeline.land_sessions(spark, lake.race_sessions, os.path.join(fresh("sessions"), "sessions"))
     assert_same(spark_rows(stored), spark_rows(lake.race_sessions))
+
+
+def test_overwrite_drops_partitions_of_the_previous_version(spark, tmp_root):
+    path = f"{tmp_root}/versions"
+    sinks.overwrite_table(spark.sql("select 1 a, 2024 year union all select 2, 2025"), path, ["year"])
+    assert sinks.overwrite_table(spark.sql("select 3 a, 2025 year"), path, ["year"]) == 1
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(3, 2025)]
+
+
+def test_empty_batch_creates_a_missing_table_and_leaves_a_stored_one(spark, tmp_root):
+    path, rows = f"{tmp_root}/batches", spark.sql("select 1 a, 2025 year")
+    assert not sinks.replace_partitions(rows.limit(0), path, ["year"])
+    assert sinks.read_stored(spark, path, rows).count() == 0
+    assert sinks.replace_partitions(rows, path, ["year"])
+    assert not sinks.replace_partitions(rows.limit(0), path, ["year"])
+    assert sinks.read_stored(spark, path, rows).count() == 1
+
+
+def test_refresh_skips_what_a_failed_table_feeds_and_keeps_its_report(spark, tmp_root):
+    class Broken(RaceLake):
+        @property
+        def sessions(self):
+            raise ValueError("no listings")
+
+    with pytest.raises(pipeline.RefreshFailed) as failed:
+        pipeline.refresh(spark, Broken(spark, data_dir("sf0.001")), f"{tmp_root}/broken")
+    status = {(r["layer"], r["table_name"]): r["status"] for r in spark.read.parquet(f"{tmp_root}/broken/report").collect()}
+    assert failed.value.errors == {"silver.sessions": "no listings"}
+    assert status["silver", "laps"] == status["gold", "lap_analysis"] == "skipped" and status["silver", "results"] == "ok"
