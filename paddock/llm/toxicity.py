@@ -30,8 +30,9 @@ PATTERNS = {
 LEXICONS = 16
 #: The most words that voters and classifier look at.
 MOST_WORDS = 512
-#: The most labelled documents the models are fitted on; beyond it, those with the lowest hashes.
-TRAINING_ROWS = 50_000
+#: The most labelled documents that words and models are learned from; of more, those with the lowest
+#: hashes of their ids. The bound keeps their ids and labels small enough to broadcast.
+TRAINING_ROWS = 30_000
 
 
 class ToxicityModel(NamedTuple):
@@ -51,7 +52,7 @@ class ToxicityModel(NamedTuple):
 def telling_words(labelled: DataFrame) -> dict[str, float]:
     """Words that toxic documents use more often, with their evidence, the strongest first.
 
-    Counts documents, over all labelled rows (text, toxic). The evidence is the root of the
+    Counts documents, over all the given rows (text, toxic). The evidence is the root of the
     log-likelihood ratio; it must exceed what the best of so many words would reach by chance. At most
     ``MOST_WORDS`` words reach the driver.
     """
@@ -116,11 +117,12 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.05, rounds:
 def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from the labelled documents for which ``trains`` (over doc_id) holds.
 
-    Word statistics use all of them; the two models are fitted on at most ``most_rows``. Without any
-    toxic example every document scores low.
+    Of more than ``most_rows`` of them, a fixed random choice is used. Without any toxic example every
+    document scores low.
     """
     known = labels.where(trains & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    labelled = known.join(documents.select("doc_id", "text"), "doc_id")
+    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "training-labels")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     words = list(telling_words(labelled))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,8 +132,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most
                      + [len(words) + i for i, p in enumerate(PATTERNS.values()) if p.search(t or "")] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "found"])
 
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows).select("toxic", "text")
-    rows = sample.mapInArrow(features, "toxic int, found array<int>").toPandas()
+    rows = labelled.select("toxic", "text").mapInArrow(features, "toxic int, found array<int>").toPandas()
     x = np.zeros((len(rows), len(words) + len(PATTERNS)), np.float32)
     for i, found in enumerate(rows["found"]):
         x[i, found] = 1
