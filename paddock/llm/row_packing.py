@@ -129,7 +129,10 @@ def id_matrix(placed: DataFrame, capacity: int = ROW_TOKENS, pad_id: int = 0) ->
     it for a later piece of a cut document. ``doc_ids`` names the segments' documents.
     """
     padding = F.lit(bytearray(pad_id.to_bytes(2, "little") * capacity))
-    rows = placed.groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct("offset", "length", "start", "doc_id", "ids"))).alias("s"))
+    segment = F.struct("offset", "length", "start", "doc_id", "ids")
+    full = F.col("length") == capacity  # such a piece is a row by itself and needn't be moved
+    rows = placed.where(~full).groupBy("row_id").agg(F.array_sort(F.collect_list(segment)).alias("s"))
+    rows = rows.union(placed.where(full).select("row_id", F.array(segment)))
     joined = F.aggregate("s", F.lit(bytearray()), lambda acc, x: F.concat(acc, x["ids"]))
     return rows.select(
         "row_id",
