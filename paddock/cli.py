@@ -13,10 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, calendar, charts, gold, labels, pipeline, seeds, silver, views
+from paddock.plans import analytics, calendar, charts, gold, labels, pipeline, seeds, silver, studies, telemetry, views
 from paddock.streaming import incremental, live
 
-JOB_MODULES = (silver, gold, seeds, views, analytics, calendar, charts, labels, pipeline, live, incremental)
+JOB_MODULES = (silver, gold, seeds, views, analytics, calendar, charts, labels, pipeline, studies, telemetry, live, incremental)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

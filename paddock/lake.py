@@ -14,6 +14,10 @@ from paddock.session import configure
 from paddock.sources.raw import read_raw
 
 
+#: Feeds with rows for the cars of a session.
+TIMING_FEEDS = ("lap_feed", "pit_feed", "stint_feed", "position_feed", "control_messages")
+
+
 class RaceLake:
     """Raw and silver tables of a lake rooted at ``root`` (one Parquet dataset per raw table).
 
@@ -28,6 +32,13 @@ class RaceLake:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
 
+    def only_sessions(self, sessions: DataFrame) -> RaceLake:
+        """The same lake with its timing feeds cut to some sessions, ahead of all other work on them."""
+        part = RaceLake(self.spark, self.root)
+        for feed in TIMING_FEEDS:
+            setattr(part, feed, getattr(self, feed).join(sessions.select("session_key"), "session_key", "left_semi"))
+        return part
+
     # Raw tables -------------------------------------------------------------------------------
     @cached_property
     def race_sessions(self) -> DataFrame:
@@ -57,6 +68,14 @@ class RaceLake:
     def control_messages(self) -> DataFrame:
         return self.raw("control_messages")
 
+    @cached_property
+    def weather_feed(self) -> DataFrame:
+        return self.raw("weather_feed")
+
+    @cached_property
+    def car_telemetry(self) -> DataFrame:
+        return self.raw("car_telemetry")
+
     @cached_property
     def result_pages(self) -> DataFrame:
         return self.raw("result_pages")

@@ -224,22 +224,15 @@ def pit_battles(sessions: DataFrame, pit: DataFrame, positions: DataFrame) -> Da
     b = stops.select("session_key", F.col("driver_number").alias("car_b"), F.col("lap_number").alias("lap_b"))
     pairs = a.join(b, ["session_key", "lap_b"], "inner").filter(F.col("car_a") != F.col("car_b")).drop("__off")
     pairs = pairs.withColumn("before", F.least("lap_a", "lap_b") - 1).withColumn("after", F.greatest("lap_a", "lap_b") + 1)
-    pos = positions.select("session_key", "driver_number", "lap_number", "position")
-
-    def at(car: str, lap: str, name: str) -> DataFrame:
-        return pos.select(
-            "session_key",
-            F.col("driver_number").alias(car),
-            F.col("lap_number").alias(lap),
-            F.col("position").alias(name),
-        )
-
-    j = (
-        pairs.join(at("car_a", "before", "a_before"), ["session_key", "car_a", "before"])
-        .join(at("car_b", "before", "b_before"), ["session_key", "car_b", "before"])
-        .join(at("car_a", "after", "a_after"), ["session_key", "car_a", "after"])
-        .join(at("car_b", "after", "b_after"), ["session_key", "car_b", "after"])
-    )
+    # One map of lap to position per car and session answers for the laps before and after alike.
+    by_lap = F.map_from_entries(F.collect_list(F.struct("lap_number", "position")))
+    places = positions.groupBy("session_key", "driver_number").agg(by_lap.alias("places"))
+    j = pairs
+    for car in ("a", "b"):
+        own = places.select("session_key", F.col("driver_number").alias(f"car_{car}"), F.col("places"))
+        j = j.join(own, ["session_key", f"car_{car}"]).select(
+            *j.columns, *(F.try_element_at("places", F.col(when)).alias(f"{car}_{when}") for when in ("before", "after")))
+    j = j.filter(F.col("a_after").isNotNull() & F.col("b_after").isNotNull())
     # Orientation: car a is the trailing car, one place behind car b before the stops.
     trailing = j.filter(F.col("a_before") == F.col("b_before") + 1)
     ahead = F.col("a_after") < F.col("b_after")

@@ -8,6 +8,7 @@ Landing writes are partition-scoped: a batch replaces only the sessions (timing
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,10 +146,12 @@ def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_driver_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> dict:
-    """Write bronze drivers partitioned by session and report parsed and rejected payloads."""
+    """Write bronze drivers partitioned by session; return the counts of parsed and rejected payloads and
+    store them under ``path``-report."""
     rows = bronze_drivers_frame(payloads)
     replace_partitions(rows, path, ["session_key"])
-    counts = payload_counts(payloads).first()
+    overwrite_table(payload_counts(payloads), f"{path}-report")
+    counts = spark.read.parquet(f"{path}-report").first()
     return {"parsed_payloads": int(counts["parsed_payloads"]), "rejected_payloads": int(counts["rejected_payloads"])}
 
 
@@ -178,18 +181,26 @@ def read_paged_results(spark: SparkSession, root: str) -> DataFrame:
     return paged_race_counts(RaceLake(spark, root).result_pages)
 
 
-def land_result_pages(spark: SparkSession, pages: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Write bronze results, driver standings and constructor standings partitioned by
-    (series, year), replacing only the seasons in the batch. Returns the stored frames."""
-    results = bronze_results_frame(pages)
+def result_tables(pages: DataFrame) -> dict[str, DataFrame]:
+    """Bronze results, driver standings and constructor standings of the results feed."""
     standings = bronze_standings_frame(pages)
-    frames = {
-        "results": results,
+    return {
+        "results": bronze_results_frame(pages),
         "driver_standings": standings.filter(F.col("kind") == "driver"),
         "constructor_standings": standings.filter(F.col("kind") == "constructor"),
     }
+
+
+def land_result_pages(
+    spark: SparkSession, pages: DataFrame, target: str,
+    tables: Sequence[str] = ("results", "driver_standings", "constructor_standings"),
+) -> dict[str, DataFrame]:
+    """Write the chosen bronze tables partitioned by (series, year), replacing only the seasons in the
+    batch. Returns the stored frames; seasons without a complete run have no results rows."""
+    frames = result_tables(pages)
     out = {}
-    for name, df in frames.items():
+    for name in tables:
+        df = frames[name]
         path = f"{target.rstrip('/')}/{name}"
         replace_partitions(df, path, ["series", "year"])
         out[name] = read_stored(spark, path, df)
@@ -199,13 +210,13 @@ def land_result_pages(spark: SparkSession, pages: DataFrame, target: str) -> dic
 def ingest_result_pages(spark: SparkSession, root: str) -> DataFrame:
     """Bronze results of the latest complete run per season, stored by series and season."""
     pages = RaceLake(spark, root).result_pages
-    return land_result_pages(spark, pages, work_path(spark, "bronze-results"))["results"]
+    return land_result_pages(spark, pages, work_path(spark, "bronze-results"), ["results"])["results"]
 
 
 def ingest_standings_pages(spark: SparkSession, root: str) -> DataFrame:
     """Bronze driver and constructor standings, latest fetch per snapshot, stored by season."""
     pages = RaceLake(spark, root).result_pages
-    stored = land_result_pages(spark, pages, work_path(spark, "bronze-standings"))
+    stored = land_result_pages(spark, pages, work_path(spark, "bronze-standings"), ["driver_standings", "constructor_standings"])
     return stored["driver_standings"].unionByName(stored["constructor_standings"])
 
 
@@ -221,24 +232,17 @@ def backfill(
 
     Seasons in range with new rows have their partitions replaced; seasons in range without a
     complete run are emptied; all other seasons are left untouched. Returns rows per table and
-    season written.
+    season written, which are stored under ``target/backfill_report`` too.
     """
     in_range = F.col("year").between(first_season, last_season)
     if series is not None:
         in_range = in_range & F.col("series").isin(list(series))
-    results = bronze_results_frame(pages)
-    standings = bronze_standings_frame(pages)
-    frames = {
-        "results": results,
-        "driver_standings": standings.filter(F.col("kind") == "driver"),
-        "constructor_standings": standings.filter(F.col("kind") == "constructor"),
-    }
     reports = []
-    for name, df in frames.items():
+    for name, df in result_tables(pages).items():
         path = f"{target.rstrip('/')}/{name}"
         batch = df.filter(in_range)
         replace_partitions(batch, path, ["series", "year"])
-        table = f"bronze_{name}_{abs(hash(path)) % 10**8}"
+        table = f"bronze_{name}_{hashlib.sha256(path.encode()).hexdigest()}"
         like = df
         register_table(spark, table, path, like, ["series", "year"])
         stored_seasons = spark.table(table).filter(in_range).select("series", "year").distinct()
@@ -250,7 +254,9 @@ def backfill(
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    return out.select("table_name", "series", "year", "rows")
+    report = f"{target.rstrip('/')}/backfill_report"
+    overwrite_table(out.select("table_name", "series", "year", "rows"), report)
+    return spark.read.parquet(report)
 
 
 def backfill_seasons(

@@ -115,10 +115,17 @@ def available_seasons(spark: SparkSession, root: str) -> DataFrame:
     return years.withColumn("rank_desc", F.row_number().over(Window.orderBy(F.col("year").desc())))
 
 
-def race_summary_view(spark: SparkSession, root: str) -> DataFrame:
+def _chosen(rows: DataFrame, year: int | None, round_: int | None) -> DataFrame:
+    """Rows of one year, one round, both or neither."""
+    if year is not None:
+        rows = rows.filter(F.col("year") == year)
+    return rows if round_ is None else rows.filter(F.col("round") == round_)
+
+
+def race_summary_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
     """Race summaries with a nested winner whose labels fall back timing → results → defaults."""
     lake = RaceLake(spark, root)
-    summary = gold.race_summary(lake.sessions, lake.results, lake.race_control)
+    summary = _chosen(gold.race_summary(lake.sessions, lake.results, lake.race_control), year, round)
     w = gold.winners(lake.results).select("series", "year", "round", "winner_driver_number")
     d = lake.drivers.select(
         "session_key",
@@ -187,10 +194,10 @@ def race_results_rows(results: DataFrame, sessions: DataFrame, drivers: DataFram
     )
 
 
-def race_results_view(spark: SparkSession, root: str) -> DataFrame:
+def race_results_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
     """Race classifications with timing-feed labels, null positions last."""
     lake = RaceLake(spark, root)
-    return race_results_rows(lake.results, lake.sessions, lake.drivers)
+    return _chosen(race_results_rows(lake.results, lake.sessions, lake.drivers), year, round)
 
 
 def driver_standings_view(spark: SparkSession, root: str, round: int | None = None) -> DataFrame:
@@ -473,14 +480,17 @@ def circuit_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _bridged_rounds(lake: RaceLake) -> DataFrame:
-    return gold.round_sessions(gold.race_bridge(lake.sessions, lake.results))
+def _races(spark: SparkSession, root: str, year: int | None, round_: int | None) -> tuple[RaceLake, DataFrame]:
+    """The bridged rounds of a year or round (default all) and the lake with only their sessions' timing rows."""
+    lake = RaceLake(spark, root)
+    rounds = _chosen(gold.round_sessions(gold.race_bridge(lake.sessions, lake.results)), year, round_)
+    return (lake if year is None and round_ is None else lake.only_sessions(rounds)), rounds
 
 
-def race_strategy_view(spark: SparkSession, root: str) -> DataFrame:
+def race_strategy_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
     """Per race and car: ordered tyre stints and the measured pit stops."""
-    lake = RaceLake(spark, root)
-    ps = gold.pit_strategy(lake.stints, lake.pit).drop("year").join(_bridged_rounds(lake), "session_key", "inner")
+    lake, rounds = _races(spark, root, year, round)
+    ps = gold.pit_strategy(lake.stints, lake.pit).drop("year").join(rounds, "session_key", "inner")
     return ps.groupBy("series", "year", "round", "driver_number").agg(
         ordered_list(
             [F.col("stint_number")],
@@ -555,14 +565,10 @@ def race_laps_view(
     spark: SparkSession, root: str, year: int | None = None, round: int | None = None, driver_number: int | None = None
 ) -> DataFrame:
     """Lap analysis of bridged races with driver acronym and colour, optionally filtered."""
-    lake = RaceLake(spark, root)
-    la = gold.lap_analysis(lake.laps, lake.stints).drop("year").join(_bridged_rounds(lake), "session_key", "inner")
+    lake, rounds = _races(spark, root, year, round)
+    la = gold.lap_analysis(lake.laps, lake.stints).drop("year").join(rounds, "session_key", "inner")
     d = lake.drivers.select("session_key", "driver_number", "name_acronym", "team_colour")
     j = la.join(d, ["session_key", "driver_number"], "left")
-    if year is not None:
-        j = j.filter(F.col("year") == year)
-    if round is not None:
-        j = j.filter(F.col("round") == round)
     if driver_number is not None:
         j = j.filter(F.col("driver_number") == driver_number)
     return j.select(
@@ -574,10 +580,10 @@ def race_laps_view(
     )
 
 
-def race_positions_view(spark: SparkSession, root: str) -> DataFrame:
+def race_positions_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
     """Per race and car, the ordered list of lap and position."""
-    lake = RaceLake(spark, root)
-    pc = gold.position_changes(lake.laps, lake.position).drop("year").join(_bridged_rounds(lake), "session_key", "inner")
+    lake, rounds = _races(spark, root, year, round)
+    pc = gold.position_changes(lake.laps, lake.position).drop("year").join(rounds, "session_key", "inner")
     return pc.groupBy("series", "year", "round", "driver_number").agg(
         ordered_list(
             [F.col("lap_number")], [("lap_number", F.col("lap_number")), ("position", F.col("position"))]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,19 +64,9 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/paddock/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can address a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any shared file system works."""
     jvm = spark._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for local paths)."""
-    os.makedirs(local_path(path), exist_ok=True)

@@ -130,8 +130,8 @@ def _chosen_result_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("endpoint") == "results").join(runs, ["series", "season", "run_id"], "inner")
 
 
-def result_entries(pages: DataFrame) -> DataFrame:
-    """Race entrant rows of the chosen runs, before deduplication, with their page order."""
+def result_races(pages: DataFrame) -> DataFrame:
+    """Races of the chosen runs as delivered; one that is split over two pages comes twice."""
     chosen = _chosen_result_pages(pages).select(
         "series",
         "season",
@@ -142,11 +142,15 @@ def result_entries(pages: DataFrame) -> DataFrame:
         "total",
         F.from_json("body", PAGE_SCHEMA).alias("env"),
     )
-    races = chosen.select(
+    return chosen.select(
         "series", "season", "run_id", "page_offset", "page_id", "pages", "total",
         F.posexplode("env.MRData.RaceTable.Races").alias("race_index", "race"),
     )
-    return races.select(
+
+
+def result_entries(pages: DataFrame) -> DataFrame:
+    """Race entrant rows of the chosen runs, before deduplication, with their page order."""
+    return result_races(pages).select(
         "series", "season", "run_id", "page_offset", "page_id", "pages", "total", "race_index", "race",
         F.posexplode("race.Results").alias("result_index", "res"),
     )
@@ -197,11 +201,10 @@ def bronze_results_frame(pages: DataFrame) -> DataFrame:
 
 
 def paged_race_counts(pages: DataFrame) -> DataFrame:
-    """Per race of the chosen runs: entrants over all pages, pages of the run, envelope total."""
-    e = result_entries(pages)
-    return e.groupBy("series", F.col("season").cast("int").alias("year"), clean_int("race.round").alias("round")).agg(
+    """Per race of the chosen runs: entrants over all pages (0 without results), pages of the run, envelope total."""
+    return result_races(pages).groupBy("series", F.col("season").cast("int").alias("year"), clean_int("race.round").alias("round")).agg(
         F.max("run_id").alias("run_id"),
-        F.count("*").alias("entrants"),
+        F.sum(F.coalesce(F.array_size("race.Results"), F.lit(0))).alias("entrants"),
         F.max("pages").cast("bigint").alias("pages"),
         F.max("total").cast("bigint").alias("total"),
     )

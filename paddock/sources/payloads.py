@@ -7,7 +7,7 @@ the arrival order within a payload.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,19 +37,34 @@ def payload_elements(payloads: DataFrame) -> DataFrame:
     """One row per element of every body that is a JSON array (HTTP status not checked here).
 
     Columns: payload_id, session_key (of the payload), http_status, fetched_at, element_index,
-    element_json. Elements are parsed as text, which keeps each element's JSON exactly as written
-    (compact), so objects, arrays and scalars all survive.
+    element_json: compact JSON with its keys in the order delivered. Text elements keep their quotes and
+    a null element is the word null.
     """
-    arr = F.when(F.ltrim(F.col("body")).startswith("["), F.from_json(F.col("body"), "array<string>"))
-    return payloads.select(
+    texts = body_array("array<string>")
+    # Parsing to text unquotes strings, so bodies that hold any element but objects are parsed to typed values too.
+    plain = F.exists("texts", lambda t: t.isNull() | ~t.startswith("{"))
+    parsed = payloads.withColumn("texts", texts).filter(F.col("texts").isNotNull())
+    parsed = parsed.withColumn("typed", F.when(plain, body_array("array<variant>")))
+
+    def as_json(text: Column, index: Column) -> Column:
+        value = F.get("typed", index)
+        return F.when(text.isNull(), "null").when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(text)
+
+    return parsed.select(
         "payload_id",
         "session_key",
         "http_status",
         "fetched_at",
-        F.posexplode(arr).alias("element_index", "element_json"),
+        F.posexplode(F.transform("texts", as_json)).alias("element_index", "element_json"),
     )
 
 
+def body_array(kind: str) -> Column:
+    """The body as an array of ``kind``; null when the text is no JSON array from end to end."""
+    body = F.regexp_replace("body", r"^\s+|\s+$", "")
+    return F.when(body.startswith("[") & body.endswith("]"), F.from_json(body, kind))
+
+
 def read_timing_payloads_frame(payloads: DataFrame) -> DataFrame:
     """Element rows with their arrival position (payload_id, element_index)."""
     return payload_elements(payloads).select(
@@ -116,8 +131,7 @@ def _typed_with_arrival(elements: DataFrame) -> DataFrame:
 
 def payload_counts(payloads: DataFrame) -> DataFrame:
     """Parsed and rejected payload counts: a payload is parsed when it is a 200 JSON array."""
-    is_array = F.ltrim(F.col("body")).startswith("[") & F.from_json(F.col("body"), "array<string>").isNotNull()
-    parsed = (F.col("http_status") == 200) & is_array
+    parsed = F.coalesce((F.col("http_status") == 200) & body_array("array<string>").isNotNull(), F.lit(False))
     return payloads.agg(
         F.count_if(parsed).alias("parsed_payloads"),
         F.count_if(~parsed).alias("rejected_payloads"),

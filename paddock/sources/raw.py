@@ -13,6 +13,8 @@ RAW_TABLES = (
     "stint_feed",
     "position_feed",
     "control_messages",
+    "weather_feed",
+    "car_telemetry",
     "result_pages",
     "circuit_batches",
     "team_batches",

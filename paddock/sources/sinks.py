@@ -22,13 +22,15 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
 
     An empty batch leaves stored data as it is, and a missing table is created empty. Returns whether
     any rows were written.
-    Writing the same batch twice leaves the same stored table as writing it once.
+    Writing the same batch twice leaves the same stored table as writing it once. Rows are gathered by
+    partition first, so each one gets few files; adaptive execution splits those that are very large.
     """
     empty = df.isEmpty()
     if empty and path_exists(df.sparkSession, path):
         return False
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *partition_cols)
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

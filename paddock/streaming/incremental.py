@@ -1,10 +1,9 @@
 """Checkpointed incremental refresh of silver laps.
 
-New deliveries are consumed in ``fetch_id`` order, a few deliveries per batch. Each batch upserts only
-the (session, car, lap) keys it touches into a new version of the stored table, then records the
-committed ``fetch_id`` in a progress log. A job stopped at any point resumes from the last committed
-progress; a batch that was written but not committed is simply redone, so no delivery is skipped or
-applied twice. Every version is read back from storage, so lineage never grows across batches.
+New deliveries are consumed in ``fetch_id`` order, a few deliveries per batch. Each batch merges its rows
+into the sessions it touches, replaces those sessions' partitions alone, then records the committed
+``fetch_id`` in a progress log. A batch that was written but not committed is redone after a restart;
+since the latest delivery of a lap wins, that changes nothing.
 """
 
 from __future__ import annotations
@@ -17,11 +16,10 @@ from paddock.lake import RaceLake
 from paddock.operators.dedup import latest_per_key
 from paddock.plans import silver
 from paddock.session import path_exists, work_path
+from paddock.sources.sinks import read_stored, replace_partitions
 
 LAP_KEY = ["session_key", "driver_number", "lap_number"]
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("fetch_id", T.LongType())]
-)
+PROGRESS_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType())])
 
 
 class IncrementalLaps:
@@ -32,38 +30,37 @@ class IncrementalLaps:
         self.base = base.rstrip("/")
         self.schema = feed_schema
 
-    def progress(self) -> tuple[int, int | None]:
-        """(committed version, committed fetch_id); (0, None) before the first commit."""
-        path = f"{self.base}/_progress"
+    def progress(self) -> int | None:
+        """The highest committed fetch_id; None before the first commit."""
+        path = f"{self.base}/progress"
         if not path_exists(self.spark, path):
-            return 0, None
-        row = self.spark.read.schema(PROGRESS_SCHEMA).json(path).orderBy(F.col("version").desc()).first()
-        return (0, None) if row is None else (int(row["version"]), row["fetch_id"])
+            return None
+        return self.spark.read.schema(PROGRESS_SCHEMA).json(path).agg(F.max("fetch_id")).first()[0]
 
-    def state(self, version: int) -> DataFrame:
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.base}/state/v={version}")
+    def state(self) -> DataFrame:
+        """The stored laps, one raw row per key."""
+        empty = self.spark.createDataFrame([], self.schema)
+        path = f"{self.base}/laps"
+        return read_stored(self.spark, path, empty) if path_exists(self.spark, path) else empty
 
     def step(self, feed: DataFrame, deliveries_per_batch: int) -> bool:
         """Apply the next batch of deliveries; return False when nothing new is left."""
-        version, done = self.progress()
+        done = self.progress()
         new = feed if done is None else feed.filter(F.col("fetch_id") > done)
         ids = [r[0] for r in new.select("fetch_id").distinct().orderBy("fetch_id").limit(deliveries_per_batch).collect()]
         if not ids:
             return False
         upper = ids[-1]
         batch = new.filter(F.col("fetch_id") <= upper)
-        touched = batch.select(*LAP_KEY).distinct()
-        current = self.state(version)
-        kept = current.join(touched, LAP_KEY, "left_anti")
-        changed = latest_per_key(
-            current.join(touched, LAP_KEY, "left_semi").unionByName(batch), LAP_KEY, [F.col("fetch_id").desc()]
+        touched = batch.select("session_key").distinct()
+        merged = latest_per_key(
+            self.state().join(touched, "session_key", "left_semi").unionByName(batch), LAP_KEY, [F.col("fetch_id").desc()]
         )
-        nxt = version + 1
-        kept.unionByName(changed).write.mode("overwrite").parquet(f"{self.base}/state/v={nxt}")
-        commit = self.spark.createDataFrame([(nxt, int(upper))], PROGRESS_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(f"{self.base}/_progress")
+        # Written elsewhere first: a table can't be read and replaced in one step.
+        staged = f"{self.base}/staged/upto={upper}"
+        merged.write.mode("overwrite").parquet(staged)
+        replace_partitions(read_stored(self.spark, staged, merged), f"{self.base}/laps", ["session_key"])
+        self.spark.createDataFrame([(int(upper),)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(f"{self.base}/progress")
         return True
 
     def run(self, feed: DataFrame, deliveries_per_batch: int = 5, max_batches: int | None = None) -> int:
@@ -75,9 +72,7 @@ class IncrementalLaps:
 
     def table(self, race_sessions: DataFrame) -> DataFrame:
         """The maintained laps restricted to listed sessions, as silver laps columns."""
-        version, _ = self.progress()
-        laps = silver.laps_table(self.state(version), silver.sessions_table(race_sessions))
-        return laps
+        return silver.laps_table(self.state(), silver.sessions_table(race_sessions))
 
 
 # Batches the registered run splits the feed into; it stops after half of them and restarts.
@@ -97,5 +92,4 @@ def resume_refresh_after_stop(spark: SparkSession, root: str, deliveries_per_bat
     job = IncrementalLaps(spark, base, feed.schema)
     job.run(feed, deliveries_per_batch)
     laps = job.table(lake.race_sessions)
-    latest = latest_per_key(job.state(job.progress()[0]), LAP_KEY, [F.col("fetch_id").desc()]).select(*LAP_KEY, "fetch_id")
-    return laps.join(latest, LAP_KEY, "inner").select(*LAP_KEY, "lap_duration", "fetch_id")
+    return laps.join(job.state().select(*LAP_KEY, "fetch_id"), LAP_KEY, "inner").select(*LAP_KEY, "lap_duration", "fetch_id")

@@ -1,187 +1,95 @@
 """Live boards maintained by Structured Streaming.
 
-Both jobs key their state by (session, car): a car's events in one session are few, so the state per
-key stays small, and ``applyInPandasWithState`` keeps it across micro-batches and restarts through
-the checkpoint. Each micro-batch's updated rows are written to their own ``batch_id`` folder
-(overwritten on replay, so a re-run batch is idempotent); the current board is the latest row per
-key over those folders.
+The streams keep one aggregate per event (a lap, or a position at an instant), which is small and native.
+Each micro-batch's changed aggregates are written to their own folder, replaced when the batch is run
+again. They only ever grow towards the latest delivery, so a board is one more aggregation over all that
+was written, whatever order or however often events arrived.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paddock.functions.columns import no_nan, parse_instant
 from paddock.lake import RaceLake
-from paddock.operators.dedup import latest_per_key
 from paddock.session import work_path
 from paddock.streaming.landing import delivery_stream, land_deliveries
 
 KEY = ["session_key", "driver_number"]
 
-# The state functions below run on Python workers; shipping this module by value means executors do
-# not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-POSITION_OUT = T.StructType(
-    [
-        T.StructField("session_key", T.LongType()),
-        T.StructField("driver_number", T.IntegerType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("last_event", T.TimestampType()),
-        T.StructField("events", T.LongType()),
-    ]
-)
-# Per car: every distinct (instant, position) event with the highest fetch_id it arrived in.
-POSITION_STATE = T.StructType(
-    [
-        T.StructField("event_us", T.ArrayType(T.LongType())),
-        T.StructField("positions", T.ArrayType(T.IntegerType())),
-        T.StructField("fetches", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _update_positions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new position events into a car's state and emit its current position."""
-    events: dict[tuple[int, int], int] = {}
-    if state.exists:
-        us, pos, fetch = state.get
-        events = {(int(u), int(p)): int(f) for u, p, f in zip(us, pos, fetch)}
-    for pdf in batches:
-        for u, p, f in zip(pdf["event_us"], pdf["position"], pdf["fetch_id"]):
-            k = (int(u), int(p))
-            events[k] = max(events.get(k, f), int(f))
-    state.update((
-        [k[0] for k in events], [k[1] for k in events], [events[k] for k in events]
-    ))
-    # Latest instant wins; ties go to the highest fetch_id, then the greater position.
-    (u, p), _ = max(events.items(), key=lambda kv: (kv[0][0], kv[1], kv[0][1]))
-    yield pd.DataFrame(
-        {
-            "session_key": [key[0]],
-            "driver_number": [key[1]],
-            "position": [p],
-            "last_event": [pd.Timestamp(u, unit="us")],
-            "events": [len(events)],
-        }
-    )
 
+def latest_laps(laps: DataFrame) -> DataFrame:
+    """Per session, car and lap the greatest ``lap``: its latest delivery, with time and pit-out flag."""
+    return laps.groupBy(*KEY, "lap_number").agg(F.max("lap").alias("lap"))
 
-LAP_OUT = T.StructType(
-    [
-        T.StructField("session_key", T.LongType()),
-        T.StructField("driver_number", T.IntegerType()),
-        T.StructField("laps_completed", T.IntegerType()),
-        T.StructField("last_lap_time", T.DoubleType()),
-        T.StructField("best_lap_time", T.DoubleType()),
-    ]
-)
-# Per car: each lap's latest delivery (fetch_id, duration, pit-out flag as -1/0/1 for null/false/true).
-LAP_STATE = T.StructType(
-    [
-        T.StructField("laps", T.ArrayType(T.IntegerType())),
-        T.StructField("fetches", T.ArrayType(T.LongType())),
-        T.StructField("durations", T.ArrayType(T.DoubleType())),
-        T.StructField("pit_out", T.ArrayType(T.IntegerType())),
-    ]
-)
-
-
-def _flag(v) -> int:
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return -1
-    return 1 if bool(v) else 0
-
-
-def _update_laps(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold lap deliveries into a car's state (a later fetch corrects a lap) and emit its board row."""
-    laps: dict[int, tuple[int, float | None, int]] = {}
-    if state.exists:
-        ls, fs, ds, ps = state.get
-        laps = {int(l): (int(f), d, int(p)) for l, f, d, p in zip(ls, fs, ds, ps)}
-    for pdf in batches:
-        for l, f, d, p in zip(pdf["lap_number"], pdf["fetch_id"], pdf["lap_duration"], pdf["is_pit_out_lap"]):
-            l, f = int(l), int(f)
-            d = None if d is None or pd.isna(d) else float(d)
-            current = laps.get(l)
-            if current is None or f > current[0] or (f == current[0] and (d, _flag(p)) > (current[1], current[2])):
-                laps[l] = (f, d, _flag(p))
-    order = sorted(laps)
-    state.update((order, [laps[l][0] for l in order], [laps[l][1] for l in order], [laps[l][2] for l in order]))
-    last = order[-1]
-    clean = [laps[l][1] for l in order if laps[l][1] is not None and laps[l][2] == 0]
-    yield pd.DataFrame(
-        {
-            "session_key": [key[0]],
-            "driver_number": [key[1]],
-            "laps_completed": [last],
-            "last_lap_time": [laps[last][1]],
-            "best_lap_time": [min(clean) if clean else None],
-        }
+
+def lap_deliveries(feed: DataFrame) -> DataFrame:
+    """Raw lap rows as (session, car, lap number, ``lap``)."""
+    return feed.select(
+        *KEY, "lap_number", F.struct("fetch_id", no_nan("lap_duration").alias("lap_duration"), "is_pit_out_lap").alias("lap")
     )
 
 
-def _run(updates: DataFrame, checkpoint: str, sink: str) -> None:
-    """Run a stateful stream over everything landed so far and write each batch's updates."""
+def lap_board(laps: DataFrame) -> DataFrame:
+    """Per session and car: laps completed, the time of the last one and the best that is no pit-out lap."""
+    clean = F.when(~F.col("lap.is_pit_out_lap"), F.col("lap.lap_duration"))
+    return latest_laps(laps).groupBy(*KEY).agg(
+        F.max("lap_number").alias("laps_completed"),
+        F.max_by("lap.lap_duration", "lap_number").alias("last_lap_time"),
+        F.min(clean).alias("best_lap_time"),
+    )
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    q = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def latest_events(events: DataFrame) -> DataFrame:
+    """Per session, car, instant and position the highest fetch_id that brought the event."""
+    return events.groupBy(*KEY, "event", "position").agg(F.max("fetch_id").alias("fetch_id"))
 
 
-def current_board(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The latest emitted row per (session, car) over all written micro-batches."""
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(sink)
-    return latest_per_key(rows, KEY, [F.col("batch_id").desc()]).select(*[f.name for f in schema.fields])
+def position_events(feed: DataFrame) -> DataFrame:
+    """Raw position rows with a readable date, as (session, car, ``event`` instant, position, fetch_id)."""
+    events = feed.select(*KEY, parse_instant("date").alias("event"), "position", "fetch_id")
+    return events.filter(F.col("event").isNotNull())
 
 
-def position_updates(stream: DataFrame) -> DataFrame:
-    """Current position per car from a stream of raw position rows (repeats and late rows allowed)."""
-    events = (
-        stream.withColumn("__t", parse_instant("date"))
-        .filter(F.col("__t").isNotNull())
-        .select(*KEY, F.unix_micros("__t").alias("event_us"), "position", "fetch_id")
-    )
-    return events.groupBy(*KEY).applyInPandasWithState(
-        _update_positions, POSITION_OUT, POSITION_STATE, "update", GroupStateTimeout.NoTimeout
+def position_board(events: DataFrame) -> DataFrame:
+    """Per session and car the position of its latest event; at one instant the highest fetch_id, then the
+    greater position, counts. ``events`` is the number of distinct events."""
+    newest = F.struct("event", "fetch_id", "position")
+    return latest_events(events).groupBy(*KEY).agg(F.max(newest).alias("newest"), F.count("*").alias("events")).select(
+        *KEY, "newest.position", F.col("newest.event").alias("last_event"), "events"
     )
 
 
-def lap_updates(stream: DataFrame) -> DataFrame:
-    """Live lap board per car from a stream of raw lap rows (corrections replace earlier values)."""
-    laps = stream.select(*KEY, "lap_number", "fetch_id", no_nan("lap_duration").alias("lap_duration"), "is_pit_out_lap")
-    return laps.groupBy(*KEY).applyInPandasWithState(
-        _update_laps, LAP_OUT, LAP_STATE, "update", GroupStateTimeout.NoTimeout
+def follow(updates: DataFrame, base: str) -> DataFrame:
+    """Run an aggregating stream over everything landed so far, resuming from the checkpoint under
+    ``base``, and read back all aggregates it has written there."""
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{base}/updates/batch={batch_id}")
+
+    query = (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    return updates.sparkSession.read.schema(updates.schema).parquet(f"{base}/updates")
 
 
 def track_positions(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
-    """Process every position delivery landed under ``landing`` (resuming from ``base``'s checkpoint)."""
-    _run(position_updates(delivery_stream(spark, schema, landing, files_per_batch)), f"{base}/checkpoint", f"{base}/board")
-    return current_board(spark, f"{base}/board", POSITION_OUT)
+    """Current positions after every delivery landed under ``landing``."""
+    stream = delivery_stream(spark, schema, landing, files_per_batch)
+    return position_board(follow(latest_events(position_events(stream)), base))
 
 
 def track_laps(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
-    """Process every lap delivery landed under ``landing`` (resuming from ``base``'s checkpoint)."""
-    _run(lap_updates(delivery_stream(spark, schema, landing, files_per_batch)), f"{base}/checkpoint", f"{base}/board")
-    return current_board(spark, f"{base}/board", LAP_OUT)
+    """The lap board after every delivery landed under ``landing``; corrections replace earlier laps."""
+    stream = delivery_stream(spark, schema, landing, files_per_batch)
+    return lap_board(follow(latest_laps(lap_deliveries(stream)), base))
 
 
 def live_position_tracker(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tests.conftest import data_dir
 SIDE_EFFECT_JOBS = {
     "ingest_timing_feeds", "ingest_driver_payloads", "ingest_result_pages", "ingest_standings_pages",
     "backfill_seasons", "refresh_layers", "write_replace_partitions", "export_serving_tables",
-    "live_position_tracker", "live_lap_board", "resume_refresh_after_stop",
+    "archive_telemetry", "live_position_tracker", "live_lap_board", "resume_refresh_after_stop",
 }
 # Global windows allowed: over the distinct seasons and over the fixed circuit catalogue.
 GLOBAL_WINDOW_JOBS = {"available_seasons", "circuit_list"}
