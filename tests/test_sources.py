@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from paddock.sources.pages import bronze_results_frame, bronze_standings_frame, result_runs
-from paddock.sources.payloads import bronze_drivers_frame, read_timing_payloads_frame, stabilise_driver_elements
+from paddock.sources.pages import bronze_results_frame, bronze_standings_frame, paged_race_counts, result_runs
+from paddock.sources.payloads import bronze_drivers_frame, payload_elements, read_timing_payloads_frame, stabilise_driver_elements
 
 T = dt.datetime(2025, 7, 1, 10, 0)
 PAYLOAD_SCHEMA = "payload_id long, session_key long, fetched_at timestamp, http_status int, body string"
@@ -88,3 +88,21 @@ def test_standings_take_latest_fetch_per_snapshot(spark):
     got = bronze_standings_frame(spark.createDataFrame(rows, PAGE_SCHEMA)).collect()
     assert [(r.kind, r.entity_id, r.points, r["round"]) for r in got] == [("driver", "aa_x", "12", "3")]
     assert json.loads(got[0].constructors_json)[1]["constructorId"] == "t2"
+
+
+def test_payload_elements_keep_their_json_form(spark):
+    # Made-up bodies: white space around the array, every kind of element, and text that is no array.
+    bodies = ['\n\t[{"b": 1, "a": "x"}, "text", null, 2, [1, "y"], true] \n', "[1] junk", "{}", "[]", "", None]
+    payloads = spark.createDataFrame([(i, 1, 200, "", b) for i, b in enumerate(bodies)],
+                                     "payload_id int, session_key long, http_status int, fetched_at string, body string")
+    got = [r.element_json for r in payload_elements(payloads).orderBy("payload_id", "element_index").collect()]
+    assert got == ['{"b":1,"a":"x"}', '"text"', "null", "2", '[1,"y"]', "true"]
+
+
+def test_race_without_results_has_no_entrants(spark):
+    # A made-up run of one page with two races, one of them without results yet.
+    body = ('{"MRData":{"limit":"30","offset":"0","total":"1","RaceTable":{"Races":['
+            '{"round":"1","Results":[{"position":"1"}]},{"round":"2","Results":[]}]}}}')
+    pages = spark.createDataFrame([("results", "a", "2025", 1, 0, 1, "2025-01-01T00:00:00Z", body)],
+                                  "endpoint string, series string, season string, run_id long, page_offset int, page_id long, fetched_at string, body string")
+    assert sorted((r.round, r.entrants) for r in paged_race_counts(pages).collect()) == [(1, 1), (2, 0)]

@@ -158,3 +158,53 @@ def test_refresh_skips_what_a_failed_table_feeds_and_keeps_its_report(spark, tmp
     status = {(r["layer"], r["table_name"]): r["status"] for r in spark.read.parquet(f"{tmp_root}/broken/report").collect()}
     assert failed.value.errors == {"silver.sessions": "no listings"}
     assert status["silver", "laps"] == status["gold", "lap_analysis"] == "skipped" and status["silver", "results"] == "ok"
+
+
+def test_refresh_rewrites_only_touched_sessions_and_survives_a_stop_before_the_commit(spark):
+    def laps(*rows):
+        return spark.createDataFrame(rows, "session_key long, driver_number int, lap_number int, fetch_id long, lap_duration double")
+
+    def files(session: int) -> list[str]:
+        return sorted(os.listdir(f"{base}/laps/session_key={session}"))
+
+    first = laps((1, 7, 1, 1, 90.0), (2, 7, 1, 1, 91.0))
+    both = first.union(laps((2, 7, 1, 2, 80.0), (2, 7, 2, 2, 81.0)))
+    base = fresh("touched")
+    job = IncrementalLaps(spark, base, first.schema)
+    job.run(first)
+    before = files(1), files(2)
+    job.run(both)
+    assert files(1) == before[0] and files(2) != before[1]
+    expected = [(1, 7, 1, 1, 90.0), (2, 7, 1, 2, 80.0), (2, 7, 2, 2, 81.0)]
+    assert sorted(map(tuple, job.state().collect())) == expected
+    job.progress = lambda: 1  # as after a stop between the write and its commit
+    assert job.step(both, 5)
+    assert sorted(map(tuple, job.state().collect())) == expected
+
+
+def test_lap_board_restarts_with_a_correction(spark):
+    def landed(*rows):
+        feed = spark.createDataFrame(rows, "session_key long, driver_number int, lap_number int, fetch_id long, lap_duration double, is_pit_out_lap boolean")
+        land_deliveries(feed, f"{base}/landing")
+        return sorted(map(tuple, live.track_laps(spark, f"{base}/landing", feed.schema, base).collect()))
+
+    base = fresh("board")
+    assert landed((1, 7, 1, 1, 95.0, True), (1, 7, 2, 1, 80.0, False)) == [(1, 7, 2, 80.0, 80.0)]
+    assert landed((1, 7, 2, 2, 85.0, False), (1, 7, 3, 2, None, False)) == [(1, 7, 3, None, 85.0)]
+
+
+def test_landing_without_a_complete_run_gives_no_results(spark):
+    pages = RaceLake(spark, data_dir("sf0.001")).result_pages.filter("endpoint <> 'results'")
+    stored = pipeline.land_result_pages(spark, pages, fresh("no-run"))
+    assert stored["results"].count() == 0
+    assert stored["driver_standings"].count() > 0
+
+
+def test_payload_counts_and_backfill_report_are_stored(spark):
+    lake, target = RaceLake(spark, data_dir("sf0.001")), fresh("reports")
+    counts = pipeline.land_driver_payloads(spark, lake.driver_payloads, f"{target}/drivers")
+    assert sum(counts.values()) == lake.driver_payloads.count()
+    assert spark.read.parquet(f"{target}/drivers-report").first().asDict() == counts
+    report = pipeline.backfill(spark, lake.result_pages, target, 2025, 2025)
+    assert {r.table_name for r in report.collect()} == {"results", "driver_standings", "constructor_standings"}
+    assert_same(spark_rows(spark.read.parquet(f"{target}/backfill_report")), spark_rows(report))
