@@ -143,6 +143,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most
     lexicons = [x[:, at:len(words):LEXICONS].max(1) for at in range(min(LEXICONS, len(words)))]
     votes = np.column_stack([*lexicons, x[:, len(words):]])
     weights, bias = fit_linear(x, voter_accuracy(votes, toxic))
+    # The penalty keeps the weights of rare words low; the labels show how far to stretch all scores again.
+    (scale,), shift = fit_linear((x @ weights + bias)[:, None], toxic)
+    weights, bias = weights * scale, bias * scale + shift
     named = [*words, *PATTERNS]
     found = dict(zip(named, map(float, weights)))
     return ToxicityModel({w: found[w] for w in words}, {n: found[n] for n in PATTERNS}, float(bias))
