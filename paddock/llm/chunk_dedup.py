@@ -25,6 +25,8 @@ GEAR = np.array([xxh3_64_intdigest(bytes([b])) & 0xFFFFFFFF for b in range(256)]
 #: One place in 32 is a cut; chunks have at least LEAST_CHUNK bytes.
 CUT_MASK = np.uint32(31 << 11)
 LEAST_CHUNK = 12
+#: A stretch without a cut that is longer than this is cut where its hash is highest.
+LONG_STRETCH = 128
 #: Bytes of repeated chunks in a row that make a passage.
 LEAST_PASSAGE = 96
 #: Room for the places of a document's chunks in a chunk's number.
@@ -43,7 +45,17 @@ def chunk_ends(data: bytes) -> list[int]:
     rolled = GEAR[values]
     for step in (1, 2, 4, 8):  # sums of 2, 4, 8 and 16 bytes, each shifted by its distance
         rolled[step:] += rolled[:-step] << np.uint32(step)
-    cuts = np.flatnonzero(((rolled[:-1] & CUT_MASK) == 0) & ((values[1:] & 0xC0) != 0x80)) + 1
+    inside = (values[1:] & 0xC0) == 0x80
+    cuts = np.flatnonzero(((rolled[:-1] & CUT_MASK) == 0) & ~inside) + 1
+    # Text that repeats a few words all along may have no cut, or one for each repeat; this gives it the latter.
+    bounds, height = np.concatenate([[0], cuts, [len(data)]]), np.where(inside, -1, rolled[:-1].astype(np.int64))
+    while len(long := np.flatnonzero(np.diff(bounds) > LONG_STRETCH)):
+        peaks = []
+        for start, end in zip(bounds[long] + 15, bounds[long + 1]):  # from 15 on, the hash covers this stretch alone
+            stretch = height[start:end - 1]
+            peaks.append(start + 1 + np.flatnonzero(stretch == stretch.max()))
+        bounds = np.sort(np.concatenate([bounds, *peaks]))
+    cuts = bounds[1:-1]
     ends, last = [], 0
     for end in cuts.tolist():
         if end - last >= LEAST_CHUNK:
