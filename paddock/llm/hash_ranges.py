@@ -31,7 +31,7 @@ def gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]
 
 def record(schema: str, **columns) -> pa.RecordBatch:
     """A batch with the given columns of a schema; the others are null."""
-    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_()}
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary(), "boolean": pa.bool_(), "array<long>": pa.list_(pa.int64())}
     n = len(next(iter(columns.values())))
     arrays = {}
     for name, kind in (field.split() for field in schema.split(", ")):

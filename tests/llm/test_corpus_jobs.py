@@ -135,9 +135,8 @@ def test_benchmark_windows_short_items_and_cut_passages(spark, odd):
     assert decontamination.drop_contaminated(odd, items.limit(0)).count() == 9
 
 
-@pytest.mark.parametrize("group_size", [3, 1000])
-def test_components_equal_brute_force(spark, odd, no_documents, monkeypatch, group_size):
-    monkeypatch.setattr(group_jaccard, "GROUP_SIZE", group_size)
+@pytest.mark.parametrize(("group_size", "popular"), [(3, 200), (3, 4), (1000, 200)])
+def test_components_equal_brute_force(spark, odd, no_documents, group_size, popular):
     rng = random.Random(3)
     texts = []
     for family in range(6):
@@ -154,7 +153,7 @@ def test_components_equal_brute_force(spark, odd, no_documents, monkeypatch, gro
             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 old, new = max(label[a], label[b]), min(label[a], label[b])
                 label = [new if x == old else x for x in label]
-    found = {r["doc_id"]: r for r in group_jaccard.similar_documents(documents(spark, texts)).collect()}
+    found = {r["doc_id"]: r for r in group_jaccard.similar_documents(documents(spark, texts), group_size, popular).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == label
     assert [found[i]["n_shingles"] for i in range(len(texts))] == list(map(len, sets))
     if group_size == 1000:
@@ -173,6 +172,17 @@ def test_repeated_passages_survive_shifts(spark, no_documents):
     assert chunk_dedup.repeated_passages(no_documents).isEmpty()
 
 
+def test_a_word_repeated_all_along_is_a_passage():
+    # Made-up junk: the same word over and over, at other places in the two texts.
+    texts = [f"{prose(44 + i, 20 + i)}\n" + "onthor " * (60 + i) for i in range(2)]
+    chunks = []
+    for text in texts:
+        ends = chunk_dedup.chunk_ends(text.encode())
+        assert ends[-1] == len(text) and ends == sorted(set(ends))
+        chunks.append({text[a:b] for a, b in zip([0, *ends], ends)})
+    assert any("onthor" in chunk for chunk in chunks[0] & chunks[1])
+
+
 def test_fingerprints_estimate_jaccard(spark):
     words = prose(50, 1000).split()
     rows = spark.createDataFrame([(" ".join(words), " ".join([*words[:750], *prose(51, 250).split()])), ("a b", "A\tB"), (None, "")], "a string, b string")
