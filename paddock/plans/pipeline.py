@@ -21,7 +21,7 @@ from paddock.plans import gold
 from paddock.session import work_path
 from paddock.sources.pages import bronze_results_frame, bronze_standings_frame, paged_race_counts
 from paddock.sources.payloads import bronze_drivers_frame, payload_counts, read_timing_payloads_frame, stabilise_driver_elements
-from paddock.sources.sinks import clear_partition, overwrite_table, read_stored, register_table, replace_partitions
+from paddock.sources.sinks import clear_partition, overwrite_table, point_table, read_stored, register_table, replace_partitions
 
 # Session types whose timing rows are landed by default (a sprint has type 'Race').
 DEFAULT_SESSION_TYPES = ("Race", "Qualifying", "Sprint")
@@ -349,7 +349,7 @@ def refresh(spark: SparkSession, lake: RaceLake, target: str, raise_on_failure:
         try:
             df = getattr(lake, name)
             rows = overwrite_table(df, path, LAYER_PARTITIONS)
-            stored[name] = scan_layer(spark, target, "silver", name).select(*df.columns)
+            stored[name] = read_stored(spark, path, df)
             report.append(("silver", name, "ok", rows))
         except Exception as error:
             errors[f"silver.{name}"] = str(error).split("\n")[0]
@@ -378,6 +378,39 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     return refresh(spark, RaceLake(spark, root), work_path(spark, "layers"))
 
 
+def register_layers(spark: SparkSession, lake: RaceLake, target: str) -> DataFrame:
+    """Store all bronze, silver and gold tables under ``target`` and register each as ``layer_name``.
+
+    Returns the rows of each table, counted through its name. Another run with a new target moves the
+    names to the new tables.
+    """
+    bronze = f"{target.rstrip('/')}/bronze"
+    feeds = {name: lake.raw(raw) for name, raw in TIMING_FEEDS.items()}
+    land_sessions(spark, lake.race_sessions, f"{bronze}/sessions")
+    land_driver_payloads(spark, lake.driver_payloads, f"{bronze}/drivers")
+    land_timing_feeds(spark, feeds, lake.race_sessions, bronze)
+    land_result_pages(spark, lake.result_pages, bronze)
+    refresh(spark, lake, target)
+
+    silver = {name: getattr(lake, name) for name in SILVER_TABLES}
+    tables = [("bronze", "sessions", lake.race_sessions, ["year"]), ("bronze", "drivers", bronze_drivers_frame(lake.driver_payloads), ["session_key"])]
+    tables += [("bronze", name, kept_rows(feed, lake.race_sessions), ["year", "session_key"]) for name, feed in feeds.items()]
+    tables += [("bronze", name, df, ["series", "year"]) for name, df in result_tables(lake.result_pages).items()]
+    tables += [("silver", name, df, LAYER_PARTITIONS) for name, df in silver.items()]
+    tables += [("gold", name, _gold_frame(name, silver), LAYER_PARTITIONS) for name in GOLD_INPUTS]
+    counts = []
+    for layer, name, like, partitions in tables:
+        table = f"{layer}_{name}"
+        point_table(spark, table, f"{target.rstrip('/')}/{layer}/{name}", like, partitions)
+        counts.append((table, layer, spark.table(table).count()))
+    return spark.createDataFrame(counts, "table_name string, layer string, row_count bigint")
+
+
+def register_layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Store every layer table in a new folder and make it readable by name, such as ``silver_laps``."""
+    return register_layers(spark, RaceLake(spark, root), work_path(spark, "layer-tables"))
+
+
 # Coverage and validation -------------------------------------------------------------------------
 
 

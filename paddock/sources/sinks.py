@@ -70,6 +70,19 @@ def register_table(spark: SparkSession, name: str, path: str, like: DataFrame, p
         spark.catalog.recoverPartitions(name)
 
 
+def point_table(spark: SparkSession, name: str, path: str, like: DataFrame, partition_cols: Sequence[str] = ()) -> None:
+    """Register a stored location under a name that may already stand for an earlier version.
+
+    The earlier version's files stay. A name taken by a view, or by a table that owns its files, is an error.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a table or view of type {kind}")
+        spark.sql(f"DROP TABLE {name}")
+    register_table(spark, name, path, like, partition_cols)
+
+
 def clear_partition(spark: SparkSession, table: str, like: DataFrame, spec: dict) -> None:
     """Empty one static partition of a registered table by overwriting it with no rows."""
     data_cols = [c for c in like.columns if c not in spec]
