@@ -8,6 +8,7 @@ A linear classifier is then trained on those, so that documents no voter knows g
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,9 +31,11 @@ PATTERNS = {
 LEXICONS = 16
 #: The most words that voters and classifier look at.
 MOST_WORDS = 512
-#: The most labelled documents that words and models are learned from; of more, those with the lowest
-#: hashes of their ids. The bound keeps their ids and labels small enough to broadcast.
+#: The most labelled documents that the models are fitted on; of more, those with the lowest hashes of
+#: their ids. Words are counted over all labelled documents.
 TRAINING_ROWS = 30_000
+#: A task passes its word counts on when it has so many different words.
+WORDS_HELD = 200_000
 
 
 class ToxicityModel(NamedTuple):
@@ -49,32 +52,60 @@ class ToxicityModel(NamedTuple):
         return float(1 / (1 + np.exp(-np.clip(total, -50, 50))))
 
 
-def telling_words(labelled: DataFrame) -> dict[str, float]:
-    """Words that toxic documents use more often, with their evidence, the strongest first.
+def distinct_words(documents: DataFrame) -> DataFrame:
+    """doc_id and the different words of each document, joined by spaces; much less than its text."""
 
-    Counts documents, over all the given rows (text, toxic). The evidence is the root of the
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in (whole.slice(at, 1000) for at in range(0, len(whole), 1000)):
+                found = [" ".join(set(WORD.findall((t or "").lower()))) for t in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string())], names=["doc_id", "words"])
+
+    return documents.select("doc_id", "text").mapInArrow(words, f"doc_id {sql_type(documents, 'doc_id')}, words string")
+
+
+def telling_words(labelled: DataFrame) -> dict[str, tuple[float, float]]:
+    """Words that toxic documents use more often, the strongest first: each with its evidence and with
+    the log of how much likelier it is in a toxic document.
+
+    Counts documents, over all the given rows (words, toxic). The evidence is the root of the
     log-likelihood ratio; it must exceed what the best of so many words would reach by chance. At most
     ``MOST_WORDS`` words reach the driver.
     """
 
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(at, 500) for at in range(0, len(whole), 500)):
-                found = [(w, t) for text, t in zip(*(c.to_pylist() for c in batch.columns)) for w in set(WORD.findall((text or "").lower()))]
-                yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([t for _, t in found], pa.int32())], names=["word", "toxic"])
-
-    totals = labelled.agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).first()
-    bad, good = totals["bad"] or 0, totals["n"] - (totals["bad"] or 0)
-    counts = labelled.select("text", "toxic").mapInArrow(words, "word string, toxic int").groupBy("word").agg(
-        F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).where("a >= 2")
-    counts = stored(counts, "word-counts")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: tuple[Counter, Counter] = Counter(), Counter()
+        documents = [0, 0]
+
+        def found() -> Iterator[pa.RecordBatch]:
+            for toxic, own in enumerate(counts):
+                n = pa.array(own.values(), pa.int64())
+                none = pa.array(np.zeros(len(own), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.string()), *((none, n) if toxic else (n, none))], names=["word", "b", "a"])
+                own.clear()
+
+        for batch in batches:
+            for words, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                counts[toxic].update(words.split())
+                documents[toxic] += 1
+                if len(counts[0]) + len(counts[1]) >= WORDS_HELD:
+                    yield from found()
+        yield from found()
+        # The empty word stands in every document.
+        yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array(documents[:1], pa.int64()), pa.array(documents[1:], pa.int64())], names=["word", "b", "a"])
+
+    counts = labelled.select("words", "toxic").mapInArrow(count, "word string, b long, a long")
+    counts = stored(counts.groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a >= 2 or word = ''"), "word-counts")
+    totals = counts.where("word = ''").first()
+    bad, good = (totals["a"], totals["b"]) if totals else (0, 0)
     a, b, share = F.col("a"), F.col("b"), bad / max(bad + good, 1)
     expected = (a + b) * share
     ratio = a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0)
-    telling = counts.where(a > expected).withColumn("evidence", F.sqrt(2 * ratio))
-    top = telling.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).select("word", "evidence").collect()
+    telling = counts.where((F.col("word") != "") & (a > expected)).withColumn("evidence", F.sqrt(2 * ratio))
+    top = telling.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()
     chance = np.sqrt(2 * np.log(max(telling.count(), 2))) if top else 0
-    return {r["word"]: r["evidence"] for r in top if r["evidence"] > chance}
+    return {r["word"]: (r["evidence"], float(np.log((r["a"] + 0.5) / (bad + 1) / ((r["b"] + 0.5) / (good + 1)))))
+            for r in top if r["evidence"] > chance}
 
 
 def voter_accuracy(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -117,13 +148,16 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.05, rounds:
 def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from the labelled documents for which ``trains`` (over doc_id) holds.
 
-    Of more than ``most_rows`` of them, a fixed random choice is used. Without any toxic example every
-    document scores low.
+    Word statistics use all of them; the two models are fitted on at most ``most_rows``, a fixed random
+    choice. Words too rare to occur among those still count, by their statistics. Without any toxic
+    example every document scores low.
     """
     known = labels.where(trains & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "training-labels")
-    labelled = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    words = list(telling_words(labelled))
+    # Merged at any size, so that disk use grows in proportion to the documents.
+    telling = telling_words(distinct_words(documents.where(trains)).join(known.hint("merge"), "doc_id"))
+    words, likelier = list(telling), np.array([ratio for _, ratio in telling.values()])
+    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "training-labels")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {w: i for i, w in enumerate(words)}
@@ -142,7 +176,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most
     # Words are dealt over the lexicons by rank, so every lexicon has strong and weak ones.
     lexicons = [x[:, at:len(words):LEXICONS].max(1) for at in range(min(LEXICONS, len(words)))]
     votes = np.column_stack([*lexicons, x[:, len(words):]])
-    weights, bias = fit_linear(x, voter_accuracy(votes, toxic))
+    # The last column adds up what the statistics say of a document's words, also of those that are new here.
+    *weights, trust, bias = np.r_[fit_linear(np.column_stack([x, x[:, :len(words)] @ likelier]), voter_accuracy(votes, toxic))]
+    weights = np.array(weights)
+    weights[:len(words)] += trust * likelier
     # The penalty keeps the weights of rare words low; the labels show how far to stretch all scores again.
     (scale,), shift = fit_linear((x @ weights + bias)[:, None], toxic)
     weights, bias = weights * scale, bias * scale + shift

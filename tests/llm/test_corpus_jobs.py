@@ -213,3 +213,14 @@ def test_toxicity_generalises_to_held_out_documents(spark, odd):
     assert toxicity.drop_toxic(odd, model).count() == 9
     untrained = toxicity.train_toxicity(rows, labels.limit(0), F.lit(True))
     assert untrained.score(None) < 0.5
+
+
+def test_toxicity_knows_words_that_only_labels_beyond_the_fitted_rows_show(spark):
+    # Made-up insults: four are common; "blorgh" stands in 12 documents, none of which the models are fitted on.
+    rng, bad = random.Random(3), ["snarfle", "grumpf", "zonkers", "twazzle"]
+    ids = [r[0] for r in spark.range(600).orderBy(F.xxhash64("id"), "id").collect()]
+    insults = {i: "blorgh" if at >= 588 else " ".join(rng.sample(bad, rng.randint(1, 2))) if at % 5 == 0 else "" for at, i in enumerate(ids)}
+    rows = documents(spark, [f"{prose(i, 40)} {insults[i]}" for i in range(600)])
+    labels = spark.createDataFrame([(i, int(bool(words))) for i, words in insults.items()], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(rows, labels, F.lit(True), most_rows=300)
+    assert model.score(f"{prose(900, 40)} blorgh") >= 0.5 > model.score(prose(900, 40))
