@@ -201,6 +201,13 @@ def test_scores_beat_word_counts_on_held_out_documents(spark, odd, no_documents)
     assert context_mixing.score_documents(no_documents, F.lit(False), F.col("lang")).isEmpty()
 
 
+def test_spelling_counts_for_words_that_training_has_seen(spark):
+    # Both made-up last words occur once in training; only the first is spelled like the others.
+    rows = documents(spark, [*(prose(70 + i, 300) for i in range(5)), "x abcdefgh", "x zqwvyjkx"]).withColumn("lang", F.lit("en"))
+    scores = {r["doc_id"]: r["score"] for r in context_mixing.score_documents(rows, F.lit(False), F.col("lang")).collect()}
+    assert scores[5] > scores[6]
+
+
 def test_toxicity_generalises_to_held_out_documents(spark, odd):
     rng = random.Random(2)
     bad = ["blorgh", "snarfle", "grumpf", "zonkers"]  # made-up insults
