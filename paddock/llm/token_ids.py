@@ -6,6 +6,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ from paddock.llm.tables import sql_type
 
 # Split pattern that belongs to the byte-level BPE vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Its id follows those of the ranks.
+SPECIAL_TOKEN = "<|endoftext|>"
 END_ID = 2
 ROW_TOKENS = 1024
 
@@ -31,11 +34,12 @@ def vocabulary(path: str | None = None) -> bytes:
 
 
 def encoder(ranks: bytes):
-    """Text to token ids; strings that look like special tokens are ordinary text."""
+    """Text to token ids; the vocabulary's one special token is a single id wherever a text spells it."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={SPECIAL_TOKEN: len(table)})
+    return partial(encoding.encode, allowed_special="all")
 
 
 def cut_points(length: int, most: int) -> list[tuple[int, int]]:

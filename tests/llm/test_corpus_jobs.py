@@ -54,7 +54,8 @@ def test_pieces_rebuild_each_document_and_match_the_whole_vocabulary(odd):
 
     ranks = token_ids.vocabulary()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
+    # Made-up text that spells the special token.
+    odd = odd.union(documents(odd.sparkSession, ["one<|endoftext|> two <|endoftext|>"]).withColumn("doc_id", F.lit(9).cast("long")))
     rows = token_ids.token_pieces(odd, ranks, with_ids=True).orderBy("doc_id", "piece").collect()
     for doc in odd.collect():
         own = [r for r in rows if r["doc_id"] == doc["doc_id"]]
