@@ -31,6 +31,9 @@ LONG_STRETCH = 128
 LEAST_PASSAGE = 96
 #: Room for the places of a document's chunks in a chunk's number.
 PLACE_BITS = 23
+#: Room for the documents of a partition in a row number; the bits left number the partitions.
+ROW_BITS = 26
+MOST_PARTITIONS = 1 << 63 - PLACE_BITS - ROW_BITS
 #: What is found out about chunks returns to documents in blocks of 2,048.
 BLOCK_BITS = 11
 
@@ -73,7 +76,8 @@ def chunk_digests(documents: DataFrame) -> DataFrame:
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 20
+        number = TaskContext.get().partitionId() << ROW_BITS
+        most = number + (1 << ROW_BITS)
         for batch in (whole.slice(at, 2000) for whole in batches for at in range(0, len(whole), 2000)):
             ends, digests = [], []
             for text in batch.column(1).to_pylist():
@@ -83,6 +87,8 @@ def chunk_digests(documents: DataFrame) -> DataFrame:
                 digests.append(np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in zip([0, *own], own)), np.uint64, len(own)))
             rows = number + np.arange(len(ends), dtype=np.int64)
             number += len(ends)
+            if number > most:
+                raise OverflowError(f"a partition has more than {1 << ROW_BITS} documents; repartition them first")
             sizes = np.array(list(map(len, ends)))
             place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chunk = np.repeat(rows, sizes) << PLACE_BITS | place
@@ -95,7 +101,8 @@ def chunk_digests(documents: DataFrame) -> DataFrame:
                 ranges, parts, owners = zip(*dealt)
                 yield record(CHUNKS, range=ranges, tokens=parts, rows=owners)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(spread, CHUNKS)
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    return rows.coalesce(MOST_PARTITIONS).mapInArrow(spread, CHUNKS)
 
 
 def repeated_elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -173,6 +173,12 @@ def test_repeated_passages_survive_shifts(spark, no_documents):
     assert chunk_dedup.repeated_passages(no_documents).isEmpty()
 
 
+def test_row_numbers_of_large_partitions_stay_apart(spark):
+    large, small = (spark.range(0, n, 1, 1).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("text")) for n in (2**20 + 9, 9))
+    rows = chunk_dedup.chunk_digests(large.union(small)).where("row_number is not null")
+    assert rows.agg(F.count_distinct("row_number")).first()[0] == 2**20 + 18
+
+
 def test_a_word_repeated_all_along_is_a_passage():
     # Made-up junk: the same word over and over, at other places in the two texts.
     texts = [f"{prose(44 + i, 20 + i)}\n" + "onthor " * (60 + i) for i in range(2)]
