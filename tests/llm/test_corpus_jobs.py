@@ -103,7 +103,7 @@ def test_hilbert_neighbours_touch():
 
 
 def test_shards_differ_by_one_row(odd, no_documents):
-    by = {"source": curve_shards.text_order(F.col("source")), "length": F.col("n_chars")}
+    by = {"source": F.col("source"), "length": F.col("n_chars")}
     rows = curve_shards.curve_shards(odd, by, 4).collect()
     sizes = Counter(r["shard"] for r in rows)
     assert sum(sizes.values()) == 9 and max(sizes.values()) - min(sizes.values()) <= 1
@@ -111,6 +111,12 @@ def test_shards_differ_by_one_row(odd, no_documents):
     assert curve_shards.curve_shards(no_documents, by, 4).isEmpty()
 
 
+def test_shards_tell_sources_with_a_long_common_start_apart(spark):
+    rows = documents(spark, [str(i) for i in range(80)]).withColumn("source", F.concat(F.lit("wikipedia_"), (F.col("doc_id") % 4).cast("string")))
+    shards = curve_shards.curve_shards(rows, {"source": F.col("source")}, 4).collect()
+    assert len({(r["shard"], r["doc_id"] % 4) for r in shards}) == 4
+
+
 def test_shared_secrets_are_examples_and_own_ones_are_redacted(spark):
     shared, own = "password = example-of-all", "token: 0123456789abcdef0123456789abcdef"  # made up
     rows = spark.createDataFrame([(i, f"ß {shared}", "en", f"s{i}") for i in range(4)] + [(9, f"x {own} y", None, None), (10, None, "en", "s1")],
