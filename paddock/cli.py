@@ -13,10 +13,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import analytics, calendar, charts, gold, labels, pipeline, seeds, silver, studies, telemetry, views
-from paddock.streaming import incremental, live
+from paddock.plans import (
+    analytics,
+    calendar,
+    charts,
+    gold,
+    labels,
+    listings,
+    name_links,
+    pace,
+    pipeline,
+    pit_lane,
+    ratings,
+    records,
+    seeds,
+    silver,
+    studies,
+    telemetry,
+    views,
+)
+from paddock.streaming import incremental, live, races
 
-JOB_MODULES = (silver, gold, seeds, views, analytics, calendar, charts, labels, pipeline, studies, telemetry, live, incremental)
+JOB_MODULES = (
+    silver, gold, seeds, views, analytics, calendar, charts, labels, pipeline, studies, telemetry,
+    listings, name_links, pace, pit_lane, ratings, records, live, incremental, races,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
