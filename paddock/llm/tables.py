@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +54,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], column: int, rows: int, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Batches in slices of at most so many rows and about so many bytes in one column of texts."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        before = np.cumsum(sizes, dtype=np.int64) // most_bytes
+        starts = np.union1d(np.flatnonzero(np.diff(before, prepend=-1)), np.arange(0, len(batch), rows)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def sql_type(df: DataFrame, column: str) -> str:
     """A column's type as it is written in a schema string."""
     return df.schema[column].dataType.simpleString()

@@ -16,15 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from paddock.llm.tables import read_table, sql_type, stored
+from paddock.llm.tables import read_table, sql_type, stored, text_blocks
 from paddock.llm.token_ids import SPLIT_PATTERN, vocabulary
 
-#: Bytes of text that are aligned in one go.
-BLOCK_BYTES = 4 << 20
+#: Texts that are aligned in one go, and about how many bytes of them.
+BLOCK_ROWS, BLOCK_BYTES = 2000, 4 << 20
 FIRST_COLUMNS = "doc_id {}, n_a long, n_b long, n_groups long, groups_sha256 string, ids_a binary, ids_b binary, pairs binary, counts binary"
 
 
@@ -116,15 +114,6 @@ class PairHash:
         return found
 
 
-def blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """A batch in slices of about ``BLOCK_BYTES`` in one column, whole rows each."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    block = np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES
-    starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
-    for start, end in zip(starts, [*starts[1:], len(batch)]):
-        yield batch.slice(start, end - start)
-
-
 def group_digests(a: np.ndarray, b: np.ndarray, links: Links, ends: np.ndarray) -> list[str]:
     """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; '' for a text without tokens.
 
@@ -164,7 +153,7 @@ def tokenized(documents: DataFrame, ranks: bytes, pieces: bytes) -> DataFrame:
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            for block in blocks(batch, 1):
+            for block in text_blocks([batch], 1, BLOCK_ROWS, BLOCK_BYTES):
                 ids = [both.encode(text) for text in block.column(1).to_pylist()]
                 a, b = (np.fromiter((i for own in ids for i in own[side]), np.int64) for side in (0, 1))
                 n_a, n_b = (np.array([len(own[side]) for own in ids]) for side in (0, 1))
@@ -227,18 +216,17 @@ def align_tokenizers(documents: DataFrame, ranks: bytes, pieces: bytes) -> DataF
     is_best = counts == highest[table.keys & 0xFFFFFFFF]
 
     def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch, 5):
-                a, b = (np.frombuffer(b"".join(block.column(side).to_pylist()), "<u2").astype(np.int64) for side in (5, 6))
-                links = align(a, b, lengths_a, lengths_b)
-                number = table.numbers(links.pairs)
-                text_of = np.repeat(np.arange(len(block)), block.column(1).to_numpy())[links.at_a]
-                sums = np.zeros(len(block), np.int64)
-                np.add.at(sums, text_of, counts[number])
-                yield pa.RecordBatch.from_arrays(
-                    [*block.columns[:4], pa.array(np.bincount(text_of, minlength=len(block))),
-                     pa.array(np.bincount(text_of[is_best[number]], minlength=len(block))), pa.array(sums), block.column(4)],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+        for block in text_blocks(batches, 5, BLOCK_ROWS, BLOCK_BYTES):
+            a, b = (np.frombuffer(b"".join(block.column(side).to_pylist()), "<u2").astype(np.int64) for side in (5, 6))
+            links = align(a, b, lengths_a, lengths_b)
+            number = table.numbers(links.pairs)
+            text_of = np.repeat(np.arange(len(block)), block.column(1).to_numpy())[links.at_a]
+            sums = np.zeros(len(block), np.int64)
+            np.add.at(sums, text_of, counts[number])
+            yield pa.RecordBatch.from_arrays(
+                [*block.columns[:4], pa.array(np.bincount(text_of, minlength=len(block))),
+                 pa.array(np.bincount(text_of[is_best[number]], minlength=len(block))), pa.array(sums), block.column(4)],
+                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     return passed.where("pairs is null").drop("pairs", "counts").mapInArrow(
         second_pass, f"doc_id {sql_type(documents, 'doc_id')}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

@@ -8,6 +8,7 @@ A linear classifier is then trained on those, so that documents no voter knows g
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,11 +30,13 @@ PATTERNS = {
 }
 
 LEXICONS = 16
-#: The most words that voters and classifier look at.
-MOST_WORDS = 512
+#: Words that get a weight of their own, the strongest; all others count by what the labels say of them.
+OWN_WEIGHTS = 512
 #: The most labelled documents that the models are fitted on; of more, those with the lowest hashes of
 #: their ids. Words are counted over all labelled documents.
 TRAINING_ROWS = 30_000
+#: Documents without a label that the models are fitted on as well, chosen in the same way.
+UNLABELLED_ROWS = 5_000
 #: A task passes its word counts on when it has so many different words.
 WORDS_HELD = 200_000
 
@@ -64,60 +67,70 @@ def distinct_words(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(words, f"doc_id {sql_type(documents, 'doc_id')}, words string")
 
 
-def telling_words(labelled: DataFrame) -> dict[str, tuple[float, float]]:
-    """Words that toxic documents use more often, the strongest first: each with its evidence and with
-    the log of how much likelier it is in a toxic document.
+def telling_words(labelled: DataFrame) -> dict[str, float]:
+    """Words that toxic documents use more often, the strongest first, with the log of how much likelier
+    each is in a toxic document.
 
-    Counts documents, over all the given rows (words, toxic). The evidence is the root of the
-    log-likelihood ratio; it must exceed what the best of so many words would reach by chance. At most
-    ``MOST_WORDS`` words reach the driver.
+    Counts documents, over all the given rows (words, toxic), but toxic ones with the same words only once:
+    else every word of a copied document would look like an insult. A word's evidence is the logarithm of how
+    unlikely its counts are by chance; it must be so high that chance would lift one word of the corpus there
+    at most. Only such words reach the driver: the insults of a language, however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: tuple[Counter, Counter] = Counter(), Counter()
+        clean, toxic, copies = Counter(), Counter(), {}
         documents = [0, 0]
 
         def found() -> Iterator[pa.RecordBatch]:
-            for toxic, own in enumerate(counts):
-                n = pa.array(own.values(), pa.int64())
-                none = pa.array(np.zeros(len(own), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(own.keys(), pa.string()), *((none, n) if toxic else (n, none))], names=["word", "b", "a"])
+            words = list(clean.keys() | toxic.keys())
+            columns = [words, *([own[w] for w in words] for own in (clean, toxic)), [copies.get(w, 0) for w in words]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), *[pa.int64()] * 3))], names=["word", "b", "a", "seen"])
+            for own in (clean, toxic, copies):
                 own.clear()
 
         for batch in batches:
-            for words, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                counts[toxic].update(words.split())
-                documents[toxic] += 1
-                if len(counts[0]) + len(counts[1]) >= WORDS_HELD:
+            for words, is_toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                own = words.split()
+                (toxic if is_toxic else clean).update(own)
+                documents[is_toxic] += 1
+                if is_toxic:
+                    # Documents fall into 63 classes by their words; the number of classes tells how many differ.
+                    place = 1 << zlib.crc32(" ".join(sorted(own)).encode()) % 63
+                    for word in own:
+                        copies[word] = copies.get(word, 0) | place
+                if len(clean) + len(toxic) >= WORDS_HELD:
                     yield from found()
-        yield from found()
         # The empty word stands in every document.
-        yield pa.RecordBatch.from_arrays([pa.array([""]), pa.array(documents[:1], pa.int64()), pa.array(documents[1:], pa.int64())], names=["word", "b", "a"])
+        clean[""], toxic[""] = documents
+        yield from found()
 
-    counts = labelled.select("words", "toxic").mapInArrow(count, "word string, b long, a long")
-    counts = stored(counts.groupBy("word").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).where("a >= 2 or word = ''"), "word-counts")
+    counts = labelled.select("words", "toxic").mapInArrow(count, "word string, b long, a long, seen long")
+    counts = stored(counts.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("a", "b")), F.bit_or("seen").alias("seen")).where("a >= 2 or word = ''"), "word-counts")
     totals = counts.where("word = ''").first()
     bad, good = (totals["a"], totals["b"]) if totals else (0, 0)
+    classes = F.bit_count("seen")
+    differing = F.when(classes < 63, F.round(-63 * F.log(1 - classes / 63))).otherwise(F.col("a"))
+    counts = counts.withColumn("a", F.least("a", differing))
     a, b, share = F.col("a"), F.col("b"), bad / max(bad + good, 1)
     expected = (a + b) * share
-    ratio = a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0)
-    telling = counts.where((F.col("word") != "") & (a > expected)).withColumn("evidence", F.sqrt(2 * ratio))
-    top = telling.orderBy(F.desc("evidence"), "word").limit(MOST_WORDS).collect()
-    chance = np.sqrt(2 * np.log(max(telling.count(), 2))) if top else 0
-    return {r["word"]: (r["evidence"], float(np.log((r["a"] + 0.5) / (bad + 1) / ((r["b"] + 0.5) / (good + 1)))))
-            for r in top if r["evidence"] > chance}
+    evidence = a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0)
+    telling = counts.where((F.col("word") != "") & (a > expected)).withColumn("evidence", evidence)
+    least = float(np.log(max(telling.count(), 1)))
+    return {r["word"]: float(np.log((r["a"] + 0.5) / (bad + 1) / ((r["b"] + 1) / (good + 1))))
+            for r in telling.where(F.col("evidence") > least).orderBy(F.desc("evidence"), "word").collect()}
 
 
-def voter_accuracy(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability of the toxic class per row, from a two-class generative model of 0/1 votes.
 
-    Expectation-maximisation finds how often each voter fires in either class. Voters that agree
-    beyond what the classes explain are correlated; each one's evidence is divided by how many voters
-    it stands for. ``start`` are the first guesses.
+    Expectation-maximisation finds how often each voter fires in either class, and from that the labels
+    that are unknown (NaN); known ones stay as they are. Voters that agree beyond what the classes explain
+    are correlated; each one's evidence is divided by how many voters it stands for.
     """
-    p = np.clip(start.astype(float), 0.02, 0.98)
+    unknown = np.isnan(labels)
+    p = np.where(unknown, np.nanmean(labels), labels).clip(0.001, 0.999)
     share = np.ones(votes.shape[1])
-    for at in range(rounds):
+    for at in range(rounds if unknown.any() else 0):
         mass = np.array([(1 - p).sum(), p.sum()]) + 2
         fires = np.stack([(votes * (1 - p)[:, None]).sum(0) + 0.1, (votes * p[:, None]).sum(0) + 0.1]) / mass[:, None]
         if at == rounds // 2:
@@ -127,7 +140,7 @@ def voter_accuracy(votes: np.ndarray, start: np.ndarray, rounds: int = 50) -> np
             share = 1 / np.where(alike > 0.2, alike, 0).sum(0).clip(1)
         prior = np.log(mass[1] / mass[0])
         evidence = votes * np.log(fires[1] / fires[0]) + (1 - votes) * np.log((1 - fires[1]) / (1 - fires[0]))
-        p = 1 / (1 + np.exp(-np.clip(prior + evidence @ share, -30, 30)))
+        p = np.where(unknown, 1 / (1 + np.exp(-np.clip(prior + evidence @ share, -30, 30))), p)
     return p
 
 
@@ -146,46 +159,47 @@ def fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 0.05, rounds:
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, trains: Column, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from the labelled documents for which ``trains`` (over doc_id) holds.
+    """Learn from the documents for which ``trains`` (over doc_id) holds.
 
-    Word statistics use all of them; the two models are fitted on at most ``most_rows``, a fixed random
-    choice. Words too rare to occur among those still count, by their statistics. Without any toxic
-    example every document scores low.
+    Word statistics use all labelled ones; the two models are fitted on at most ``most_rows`` of these and
+    ``UNLABELLED_ROWS`` others, a fixed random choice. Without any toxic example every document scores low.
     """
     known = labels.where(trains & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # Merged at any size, so that disk use grows in proportion to the documents.
-    telling = telling_words(distinct_words(documents.where(trains)).join(known.hint("merge"), "doc_id"))
-    words, likelier = list(telling), np.array([ratio for _, ratio in telling.values()])
-    chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows), "training-labels")
-    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    likelier = telling_words(distinct_words(documents.where(trains)).join(known.hint("merge"), "doc_id"))
+    few = lambda rows, most: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    others = few(documents.where(trains).select("doc_id"), UNLABELLED_ROWS).join(known.hint("merge"), "doc_id", "left_anti")
+    chosen = stored(few(known, most_rows).unionByName(others, allowMissingColumns=True), "training-labels")
+    chosen_documents = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: i for i, w in enumerate(words)}
+        place = {w: i for i, w in enumerate(likelier)}
         for batch in batches:
             found = [sorted(place[w] for w in place.keys() & set(WORD.findall((t or "").lower())))
-                     + [len(words) + i for i, p in enumerate(PATTERNS.values()) if p.search(t or "")] for t in batch.column(1).to_pylist()]
+                     + [len(place) + i for i, p in enumerate(PATTERNS.values()) if p.search(t or "")] for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "found"])
 
-    rows = labelled.select("toxic", "text").mapInArrow(features, "toxic int, found array<int>").toPandas()
-    x = np.zeros((len(rows), len(words) + len(PATTERNS)), np.float32)
-    for i, found in enumerate(rows["found"]):
-        x[i, found] = 1
-    toxic = rows["toxic"].to_numpy()
-    if not words or not toxic.any():
+    rows = chosen_documents.select("toxic", "text").mapInArrow(features, "toxic int, found array<int>").toPandas()
+    toxic = rows["toxic"].to_numpy(float)
+    if not likelier or not (toxic == 1).any():
         return ToxicityModel({}, {}, -3.0)
     # Words are dealt over the lexicons by rank, so every lexicon has strong and weak ones.
-    lexicons = [x[:, at:len(words):LEXICONS].max(1) for at in range(min(LEXICONS, len(words)))]
-    votes = np.column_stack([*lexicons, x[:, len(words):]])
-    # The last column adds up what the statistics say of a document's words, also of those that are new here.
-    *weights, trust, bias = np.r_[fit_linear(np.column_stack([x, x[:, :len(words)] @ likelier]), voter_accuracy(votes, toxic))]
-    weights = np.array(weights)
-    weights[:len(words)] += trust * likelier
+    own, statistics = min(OWN_WEIGHTS, len(likelier)), np.array([*likelier.values(), *[0.0] * len(PATTERNS)])
+    x = np.zeros((len(rows), own + len(PATTERNS) + 1), np.float32)
+    votes = np.zeros((len(rows), LEXICONS + len(PATTERNS)), np.float32)
+    for i, found in enumerate(np.asarray(f, int) for f in rows["found"]):
+        word, pattern = found[found < len(likelier)], found[found >= len(likelier)] - len(likelier)
+        x[i, word[word < own]] = x[i, own + pattern] = votes[i, word % LEXICONS] = votes[i, LEXICONS + pattern] = 1
+        # The last column adds up what the labels say of all the document's words.
+        x[i, -1] = statistics[word].sum()
+    weights, bias = fit_linear(x, posterior_labels(votes, toxic))
     # The penalty keeps the weights of rare words low; the labels show how far to stretch all scores again.
-    (scale,), shift = fit_linear((x @ weights + bias)[:, None], toxic)
+    labelled = ~np.isnan(toxic)
+    (scale,), shift = fit_linear((x[labelled] @ weights + bias)[:, None], toxic[labelled])
     weights, bias = weights * scale, bias * scale + shift
-    named = [*words, *PATTERNS]
-    found = dict(zip(named, map(float, weights)))
-    return ToxicityModel({w: found[w] for w in words}, {n: found[n] for n in PATTERNS}, float(bias))
+    of_words = weights[-1] * statistics[:len(likelier)]
+    of_words[:own] += weights[:own]
+    return ToxicityModel(dict(zip(likelier, map(float, of_words))), dict(zip(PATTERNS, map(float, weights[own:-1]))), float(bias))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

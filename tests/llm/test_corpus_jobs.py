@@ -244,3 +244,18 @@ def test_toxicity_knows_words_that_only_labels_beyond_the_fitted_rows_show(spark
     labels = spark.createDataFrame([(i, int(bool(words))) for i, words in insults.items()], "doc_id long, toxic int")
     model = toxicity.train_toxicity(rows, labels, F.lit(True), most_rows=300)
     assert model.score(f"{prose(900, 40)} blorgh") >= 0.5 > model.score(prose(900, 40))
+
+
+def test_toxicity_finds_insults_that_are_rare(spark):
+    # Made-up insults, each in 15 documents that are clean otherwise; a document is copied many times.
+    rng = random.Random(8)
+    insults = [f"zx{prose(500 + i, 1)}{i}q".translate(str.maketrans("0123456789", "mnoprstuvw")) for i in range(200)]
+    texts = [(prose(i, 30), 0) for i in range(12_000)] + [(f"{prose(20_000 + i, 30)} {insults[i % 200]}", 1) for i in range(3_000)] + [(prose(99_999, 30), 1)] * 40
+    rng.shuffle(texts)
+    rows = documents(spark, [t for t, _ in texts])
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(rows, labels, ~toxicity.held_out_fifth())
+    scores = {r["doc_id"]: r["score"] >= 0.5 for r in toxicity.score_toxicity(rows, model).where(toxicity.held_out_fifth()).collect()}
+    found = [scores[i] for i, (text, _) in enumerate(texts) if i in scores and text.split()[-1] in insults]
+    flagged = [scores[i] for i, (_, toxic) in enumerate(texts) if i in scores and not toxic]
+    assert sum(found) >= 0.95 * len(found) and sum(flagged) <= 0.01 * len(flagged)
