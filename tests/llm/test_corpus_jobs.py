@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 from collections import Counter
 
@@ -221,6 +222,30 @@ def test_spelling_counts_for_words_that_training_has_seen(spark):
     assert scores[5] > scores[6]
 
 
+def test_word_counts_equal_brute_force(spark, odd):
+    rows = odd.union(odd.where("doc_id = 4")).union(documents(spark, ["One TWO\x0btwo", None]).withColumn("doc_id", F.lit(None).cast("long")))
+    held_out = F.col("doc_id") % 4 == 0
+    found = Counter(tuple(r)[:5] + (round(r["base_score"], 6),) for r in context_mixing.score_documents(rows, held_out, F.col("lang")).collect())
+    texts = [(r["doc_id"], r["doc_id"] is not None and r["doc_id"] % 4 == 0, (r["text"] or "").encode().lower().split() + [b"\n"]) for r in rows.collect()]
+    counts = Counter(w for _, held, words in texts if not held for w in words)
+    total = sum(counts.values())
+    expected = Counter(
+        (i, held, len(words), sum(w in counts for w in words), total, round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), 6))
+        for i, held, words in texts)
+    assert found == expected
+
+
+def test_scores_depend_on_the_text_and_training_documents_alone(spark, monkeypatch):
+    monkeypatch.setattr(context_mixing, "BLOCK_DOCUMENTS", 7)
+    texts = [prose(i, 60) for i in range(20)]
+    rows = documents(spark, texts + texts).withColumn("lang", F.lit("en"))
+    held_out = F.col("doc_id") >= 20
+    scores = {r["doc_id"]: r["score"] for r in context_mixing.score_documents(rows, held_out, F.col("lang")).collect()}
+    assert all(scores[i] == pytest.approx(scores[i + 20], rel=1e-9) for i in range(20))
+    fewer = context_mixing.score_documents(rows.where("doc_id < 25"), held_out, F.col("lang")).collect()
+    assert all(r["score"] == pytest.approx(scores[r["doc_id"]], rel=1e-6) for r in fewer)
+
+
 def test_toxicity_generalises_to_held_out_documents(spark, odd):
     rng = random.Random(2)
     bad = ["blorgh", "snarfle", "grumpf", "zonkers"]  # made-up insults
