@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import lower_ascii
+from paddock.llm.tables import lower_ascii, stored
 
 BINS, BITS = 256, 4
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -99,3 +99,20 @@ def likeness(a: Column, b: Column) -> Column:
     unlike = F.aggregate(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)), F.lit(0), lambda n, x: n + differing(x))
     chance = 2.0**-BITS
     return F.greatest(F.lit(0.0), (1 - unlike / F.lit(BINS) - chance) / (1 - chance))
+
+
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """How alike each text is to its edited version and to the text that follows it.
+
+    Takes key (unique), next_key, doc_id, text and edited. Returns one row for each: doc_id, n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next. Ids may be null or repeat;
+    null texts count as empty.
+    """
+    text, edited = F.coalesce("text", F.lit("")), F.coalesce("edited", F.lit(""))
+    made = stored(texts.select(
+        "key", "next_key", "doc_id", F.char_length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        fingerprint(text).alias("own"), fingerprint(edited).alias("changed")), "fingerprints")
+    following = made.select(F.col("key").alias("next_key"), F.col("own").alias("following"))
+    return made.join(following, "next_key").select(
+        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("following")).alias("near_next"))

@@ -204,6 +204,14 @@ def test_fingerprints_estimate_jaccard(spark):
     assert abs(near[0] - 746 / 1246) < 0.15 and near[1:] == [1.0, 1.0]
 
 
+def test_versions_are_compared_row_by_row(spark):
+    text, other = prose(80, 300), prose(81, 300)
+    rows = [(1, 2, 7, text, text), (2, 3, 7, text, other), (3, 4, None, other, None), (4, 1, 7, None, "")]
+    found = minhash.compare_versions(spark.createDataFrame(rows, "key long, next_key long, doc_id long, text string, edited string")).collect()
+    near = sorted((r["doc_id"] or 0, r["n_chars"], r["near_edited"] > 0.5, r["near_next"] > 0.5) for r in found)
+    assert near == sorted([(7, len(text), True, True), (7, len(text), False, False), (0, len(other), False, False), (7, 0, True, False)])
+
+
 def test_scores_beat_word_counts_on_held_out_documents(spark, odd, no_documents):
     common = prose(60, 300).split()
     rng = random.Random(1)
