@@ -31,12 +31,13 @@ from paddock.plans import (
     studies,
     telemetry,
     views,
+    weekend,
 )
 from paddock.streaming import incremental, live, races
 
 JOB_MODULES = (
     silver, gold, seeds, views, analytics, calendar, charts, labels, pipeline, studies, telemetry,
-    listings, name_links, pace, pit_lane, ratings, records, live, incremental, races,
+    listings, name_links, pace, pit_lane, ratings, records, weekend, live, incremental, races,
 )
 
 

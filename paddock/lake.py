@@ -16,6 +16,8 @@ from paddock.sources.raw import read_raw
 
 #: Feeds with rows for the cars of a session.
 TIMING_FEEDS = ("lap_feed", "pit_feed", "stint_feed", "position_feed", "control_messages")
+#: All feeds whose rows each belong to one session.
+SESSION_FEEDS = (*TIMING_FEEDS, "weather_feed", "car_telemetry", "driver_payloads")
 
 
 class RaceLake:
@@ -33,9 +35,9 @@ class RaceLake:
         return read_raw(self.spark, self.root, name)
 
     def only_sessions(self, sessions: DataFrame) -> RaceLake:
-        """The same lake with its timing feeds cut to some sessions, ahead of all other work on them."""
+        """The same lake with its session feeds cut to some sessions, ahead of all other work on them."""
         part = RaceLake(self.spark, self.root)
-        for feed in TIMING_FEEDS:
+        for feed in SESSION_FEEDS:
             setattr(part, feed, getattr(self, feed).join(sessions.select("session_key"), "session_key", "left_semi"))
         return part
 

@@ -302,7 +302,8 @@ GOLD_INPUTS = {
 LAYER_PARTITIONS = ("year",)
 
 
-def _gold_frame(name: str, t: dict[str, DataFrame]) -> DataFrame:
+def gold_frame(name: str, t: dict[str, DataFrame]) -> DataFrame:
+    """A gold table from the silver tables it needs."""
     if name == "race_summary":
         return gold.race_summary(t["sessions"], t["results"], t["race_control"])
     if name == "driver_race_result":
@@ -360,7 +361,7 @@ def refresh(spark: SparkSession, lake: RaceLake, target: str, raise_on_failure:
             continue
         path = f"{target.rstrip('/')}/gold/{name}"
         try:
-            df = _gold_frame(name, stored)
+            df = gold_frame(name, stored)
             rows = overwrite_table(df, path, LAYER_PARTITIONS)
             report.append(("gold", name, "ok", rows))
         except Exception as error:
@@ -397,7 +398,7 @@ def register_layers(spark: SparkSession, lake: RaceLake, target: str) -> DataFra
     tables += [("bronze", name, kept_rows(feed, lake.race_sessions), ["year", "session_key"]) for name, feed in feeds.items()]
     tables += [("bronze", name, df, ["series", "year"]) for name, df in result_tables(lake.result_pages).items()]
     tables += [("silver", name, df, LAYER_PARTITIONS) for name, df in silver.items()]
-    tables += [("gold", name, _gold_frame(name, silver), LAYER_PARTITIONS) for name in GOLD_INPUTS]
+    tables += [("gold", name, gold_frame(name, silver), LAYER_PARTITIONS) for name in GOLD_INPUTS]
     counts = []
     for layer, name, like, partitions in tables:
         table = f"{layer}_{name}"
@@ -566,25 +567,24 @@ def serving_sources(lake: RaceLake) -> dict[str, DataFrame]:
     return {
         "sessions": t["sessions"],
         "drivers": t["drivers"],
-        "race_summary": _gold_frame("race_summary", t),
-        "driver_race_result": _gold_frame("driver_race_result", t),
-        "pit_strategy": _gold_frame("pit_strategy", t),
+        "race_summary": gold_frame("race_summary", t),
+        "driver_race_result": gold_frame("driver_race_result", t),
+        "pit_strategy": gold_frame("pit_strategy", t),
         "driver_standings": t["driver_standings"],
         "constructor_standings": t["constructor_standings"],
-        "head_to_head": _gold_frame("head_to_head", t),
+        "head_to_head": gold_frame("head_to_head", t),
     }
 
 
-def serving_projections(lake: RaceLake) -> dict[str, tuple[DataFrame, tuple]]:
+def serving_projections(src: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, tuple]]:
     """Each serving table's projected frame and conflict key."""
-    src = serving_sources(lake)
     return {target: (src[source].select(*cols), key) for target, source, key, cols in SERVING_TABLES}
 
 
 def key_check(lake: RaceLake) -> DataFrame:
     """Rows, distinct conflict keys (null parts count as values) and rows with a null key part."""
     parts = []
-    for target, (df, key) in serving_projections(lake).items():
+    for target, (df, key) in serving_projections(serving_sources(lake)).items():
         any_null = F.lit(False)
         for k in key:
             any_null = any_null | F.col(k).isNull()
@@ -606,10 +606,15 @@ def serving_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 def export(spark: SparkSession, lake: RaceLake, url: str, properties: dict | None = None) -> DataFrame:
     """Full refresh of every serving table in a relational database, one transaction per table."""
+    return export_tables(spark, serving_sources(lake), url, properties)
+
+
+def export_tables(spark: SparkSession, sources: dict[str, DataFrame], url: str, properties: dict | None = None) -> DataFrame:
+    """Refresh the serving tables from the frames behind them; returns the rows written to each."""
     from paddock.sources.sinks import jdbc_refresh
 
     rows = []
-    for target, (df, key) in serving_projections(lake).items():
+    for target, (df, key) in serving_projections(sources).items():
         n = jdbc_refresh(df, url, target.upper(), list(key), properties=properties)
         rows.append((target, n if n is not None else 0))
     return spark.createDataFrame(rows, "target_table string, rows_written bigint")

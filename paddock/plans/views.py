@@ -122,9 +122,8 @@ def _chosen(rows: DataFrame, year: int | None, round_: int | None) -> DataFrame:
     return rows if round_ is None else rows.filter(F.col("round") == round_)
 
 
-def race_summary_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
+def race_summaries(lake: RaceLake, year: int | None = None, round: int | None = None) -> DataFrame:
     """Race summaries with a nested winner whose labels fall back timing → results → defaults."""
-    lake = RaceLake(spark, root)
     summary = _chosen(gold.race_summary(lake.sessions, lake.results, lake.race_control), year, round)
     w = gold.winners(lake.results).select("series", "year", "round", "winner_driver_number")
     d = lake.drivers.select(
@@ -163,6 +162,11 @@ def race_summary_view(spark: SparkSession, root: str, year: int | None = None, r
     )
 
 
+def race_summary_view(spark: SparkSession, root: str, year: int | None = None, round: int | None = None) -> DataFrame:
+    """Summaries of all races, of a season, or of one race."""
+    return race_summaries(RaceLake(spark, root), year, round)
+
+
 def race_results_rows(results: DataFrame, sessions: DataFrame, drivers: DataFrame) -> DataFrame:
     """Classification rows with the bridged session's driver labels and a display order."""
     rounds = gold.round_sessions(gold.race_bridge(sessions, results))

@@ -64,7 +64,7 @@ def test_refresh_reports_every_table_with_its_rows(spark):
     assert len(report) == 18
     assert all(status == "ok" for status, _ in report.values())
     assert report[("silver", "laps")][1] == lake.laps.count()
-    assert report[("gold", "lap_analysis")][1] == pipeline._gold_frame("lap_analysis", {"laps": lake.laps, "stints": lake.stints}).count()
+    assert report[("gold", "lap_analysis")][1] == pipeline.gold_frame("lap_analysis", {"laps": lake.laps, "stints": lake.stints}).count()
 
 
 def test_export_refreshes_in_one_transaction_and_skips_empty_input(spark):
