@@ -2,7 +2,8 @@
 
 Benchmark texts are cut into windows of 13 words. Their hashes travel with the plan as a set that every
 row of the corpus is checked against where it lies, so no document is moved. Only the windows that hit
-are compared word by word.
+are compared word by word. A benchmark with more windows than one set may hold is joined with the
+windows of the corpus instead; the results are the same.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import lower_ascii, read_table, stored
 
 WINDOW = 13
-#: The most window hashes that go into one set. A larger benchmark is searched in several passes.
+#: The most window hashes that travel with the plan. A larger benchmark is joined.
 SET_SIZE = 200_000
+#: In that join, the documents with one window are dealt to so many tasks.
+SALTS = 16
 WORDS = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: A document is contaminated if this share of its words, or more, lies in benchmark windows.
 CONTAMINATED_PERCENT = 5
@@ -41,37 +44,69 @@ def item_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     return at.select("item_id", "length", F.array_join(F.slice("w", F.col("at"), F.col("length")), " ").alias("gram")).distinct()
 
 
-def window_sets(windows: DataFrame) -> list[tuple[int, list[int]]]:
-    """(window length, hashes) in sets of at most ``SET_SIZE``; together they hold every window."""
+def window_hashes(windows: DataFrame) -> DataFrame:
+    """(length, x) of every distinct window: its number of words and its hash."""
     hashed = windows.select("length", F.transform(F.split("gram", " "), lambda w: F.xxhash64(w)).alias("h"))
-    sets = []
-    for (length,) in sorted(hashed.select("length").distinct().collect()):
-        own = hashed.where(F.col("length") == length).select(F.expr(window_hash("h", "0", length)).alias("x")).distinct()
-        values = [r["x"] for r in own.toLocalIterator()]
-        sets += [(length, values[i:i + SET_SIZE]) for i in range(0, len(values), SET_SIZE)]
-    return sets
+    cases = " ".join(f"when {n} then {window_hash('h', '0', n)}" for n in range(1, WINDOW + 1))
+    return hashed.select("length", F.expr(f"case length {cases} end").alias("x")).distinct()
 
 
-def suspects(documents: DataFrame, sets: list[tuple[int, list[int]]], keep: list[str]) -> DataFrame:
-    """Add ``n_words`` and ``suspects``, the (at, length, gram) of windows whose hash is in a set."""
-    rows = documents.select(*keep, words(F.col("text")).alias("w")).withColumn("h", F.expr("transform(w, x -> xxhash64(x))"))
+def window_set(hashes: DataFrame, most: int) -> dict[int, list[int]] | None:
+    """Hashes by window length, or None if there are more than ``most``."""
+    rows = hashes.limit(most + 1).collect()
+    if len(rows) > most:
+        return None
+    return {n: [r["x"] for r in rows if r["length"] == n] for n in sorted({r["length"] for r in rows})}
+
+
+def places(length: int) -> str:
+    """SQL for the places, from 0, at which a window of so many words starts in ``h``."""
+    return f"if(size(h) >= {length}, sequence(0, size(h) - {length}), array())"
+
+
+def suspects(rows: DataFrame, hashes: dict[int, list[int]]) -> DataFrame:
+    """Add ``suspects``, the (at, length, gram) of windows of the words ``w`` whose hash is in the set."""
     found = [
-        f"transform(filter(if(size(h) >= {n}, sequence(0, size(h) - {n}), array()), i -> {window_hash('h', 'i', n)} in ({', '.join(f'{v}L' for v in values)})),"
+        f"transform(filter({places(n)}, i -> {window_hash('h', 'i', n)} in ({', '.join(f'{v}L' for v in values)})),"
         f" i -> struct(i as at, {n} as length, array_join(slice(w, i + 1, {n}), ' ') as gram))"
-        for n, values in sets
+        for n, values in hashes.items()
     ]
     none = "cast(array() as array<struct<at:int,length:int,gram:string>>)"
-    return rows.select(*keep, F.size("w").cast("long").alias("n_words"), F.expr(f"concat({', '.join([none, *found])})").alias("suspects"))
+    hashed = rows.withColumn("h", F.expr("transform(w, x -> xxhash64(x))"))
+    return hashed.withColumn("suspects", F.expr(f"concat({', '.join([none, *found])})")).drop("h")
+
 
+def joined_suspects(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The same as ``suspects``, for any number of hashes.
 
-def contamination(documents: DataFrame, benchmark: DataFrame, key: Column | None = None) -> DataFrame:
+    Only row keys, places and hashes are shuffled; the words come back in for windows that hit.
+    """
+    lengths = [r["length"] for r in hashes.select("length").distinct().collect()]
+    windows = [f"transform({places(n)}, i -> struct(i as at, {n} as length, {window_hash('h', 'i', n)} as x))" for n in lengths]
+    salt = F.pmod(F.xxhash64("row_key", "at"), F.lit(SALTS)).alias("salt")
+    probes = rows.select("row_key", F.expr("transform(w, x -> xxhash64(x))").alias("h"))
+    probes = probes.select("row_key", F.inline(F.expr(f"concat({', '.join(windows)})"))).select("*", salt)
+    known = hashes.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    hits = probes.join(known, ["x", "length", "salt"], "left_semi").groupBy("row_key").agg(F.collect_set(F.struct("at", "length")).alias("hits"))
+    gram = F.transform("hits", lambda s: F.struct(
+        s["at"].alias("at"), s["length"].alias("length"), F.array_join(F.slice("w", s["at"] + 1, s["length"]), " ").alias("gram")))
+    return rows.join(hits, "row_key", "left").withColumn("suspects", F.coalesce(gram, F.expr("array()"))).drop("hits")
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, key: Column | None = None, set_size: int = SET_SIZE) -> DataFrame:
     """One row per document: row_key (its number, or ``key``), doc_id, n_words, hit_words and item_ids.
 
     ``hit_words`` are the places, from 0, of words inside a benchmark window. Null texts have no words.
+    Repeated rows are judged one by one, unless ``key`` is the same for them. A benchmark with more than
+    ``set_size`` windows is joined.
     """
     windows = stored(item_windows(benchmark), "benchmark-windows")
-    rows = documents.select((F.monotonically_increasing_id() if key is None else key).alias("row_key"), "doc_id", "text")
-    scanned = stored(suspects(rows, window_sets(windows), ["row_key", "doc_id"]), "suspect-windows")
+    row_key = (F.monotonically_increasing_id() if key is None else key).alias("row_key")
+    rows = documents.select(row_key, "doc_id", words(F.col("text")).alias("w"))
+    hashes = window_hashes(windows)
+    small = window_set(hashes, set_size)
+    found = joined_suspects(stored(rows, "document-words"), hashes) if small is None else suspects(rows, small)
+    scanned = stored(found.select("row_key", "doc_id", F.size("w").cast("long").alias("n_words"), "suspects"), "suspect-windows")
     hits = scanned.select("row_key", F.explode("suspects").alias("s")).select("row_key", "s.at", "s.length", "s.gram")
     true_hits = hits.join(windows.select("item_id", "gram", "length"), ["gram", "length"])
     found = true_hits.groupBy("row_key").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -143,6 +144,45 @@ def test_benchmark_windows_short_items_and_cut_passages(spark, odd):
     assert decontamination.drop_contaminated(odd, items.limit(0)).count() == 9
 
 
+def benchmark_words(text):
+    lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+
+
+def brute_force_overlap(text, items):
+    """Words of a text inside windows of 13 words, or inside whole shorter items, and the items they are from."""
+    own, hit, ids = benchmark_words(text), set(), set()
+    for item_id, item in items:
+        other = benchmark_words(item)
+        n = min(len(other), 13)
+        windows = {tuple(other[i:i + n]) for i in range(len(other) - n + 1)} if n else set()
+        for i in range(len(own) - n + 1):
+            if tuple(own[i:i + n]) in windows:
+                hit |= set(range(i, i + n))
+                ids.add(str(item_id))
+    return len(own), sorted(hit), sorted(ids)
+
+
+@pytest.mark.parametrize("set_size", [decontamination.SET_SIZE, 3])
+def test_benchmark_overlap_equals_brute_force(spark, odd, no_documents, set_size):
+    """Small benchmarks travel with the plan and large ones are joined; both must find the same."""
+    shared = prose(21, 40)
+    words = shared.split()
+    texts = [
+        f"{prose(22, 30)} {shared} {prose(23, 5)}", " ".join(words[5:17]), " ".join(words[5:18]), f"{shared}. {shared}", "two WORDS two words",
+        "漢字 Ä ß", None, "", " ".join(["ab"] * 30), prose(24, 50)]
+    items = [(1, shared.upper()), (2, "two words"), (3, "漢字 Ä"), (4, None), (5, ""), (6, " ".join(["ab"] * 20)), (7, shared), (7, "two words")]
+    rows = documents(spark, texts)
+    rows = rows.unionByName(rows)
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = decontamination.contamination(rows, benchmark, set_size=set_size).collect()
+    assert len(found) == 2 * len(texts)
+    for r in found:
+        assert (r["n_words"], list(r["hit_words"]), list(r["item_ids"])) == brute_force_overlap(texts[r["doc_id"]], items), r["doc_id"]
+    assert decontamination.contamination(no_documents, benchmark, set_size=set_size).count() == 0
+    assert decontamination.contamination(odd, benchmark.limit(0), set_size=set_size).filter(F.size("hit_words") > 0).count() == 0
+
+
 @pytest.mark.parametrize(("group_size", "popular"), [(3, 200), (3, 4), (1000, 200)])
 def test_components_equal_brute_force(spark, odd, no_documents, group_size, popular):
     rng = random.Random(3)
