@@ -1,35 +1,20 @@
 """Landing zone for feed deliveries read as a stream.
 
-Each delivery (one ``fetch_id``) lands as its own partition folder, the way a poller drops files,
-so a file stream source picks deliveries up as they appear.
+Deliveries land in the order of their ``fetch_id``, as many to a file as fit an ordinary one, so a file
+stream source picks them up as they appear and a long backlog makes few files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DELIVERY = "delivery"
-
 
 def land_deliveries(feed: DataFrame, path: str) -> None:
-    """Append feed rows under ``path/delivery=<fetch_id>`` (rows keep their own fetch_id)."""
-    (
-        feed.withColumn(DELIVERY, F.col("fetch_id"))
-        .repartition(DELIVERY)
-        .write.mode("append")
-        .partitionBy(DELIVERY)
-        .parquet(path)
-    )
+    """Append feed rows under ``path``; each delivery (one ``fetch_id``) stays in one file."""
+    feed.repartitionByRange("fetch_id").write.mode("append").parquet(path)
 
 
 def delivery_stream(spark: SparkSession, feed_schema: T.StructType, path: str, files_per_batch: int = 32) -> DataFrame:
     """Stream the landed deliveries under ``path``, a bounded number of files per micro-batch."""
-    schema = T.StructType([*feed_schema.fields, T.StructField(DELIVERY, T.LongType())])
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-        .drop(DELIVERY)
-    )
+    return spark.readStream.schema(feed_schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

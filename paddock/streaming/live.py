@@ -1,13 +1,15 @@
 """Live boards maintained by Structured Streaming.
 
-The streams keep one aggregate per event (a lap, or a position at an instant), which is small and native.
-Each micro-batch's changed aggregates are written to their own folder, replaced when the batch is run
-again. They only ever grow towards the latest delivery, so a board is one more aggregation over all that
-was written, whatever order or however often events arrived.
+Each micro-batch is cut to one aggregate per event (a lap, or a position at an instant) and written to its own
+folder, replaced when the batch is run again. Aggregates only ever grow towards the latest delivery, so a board
+is one more aggregation over all that was written, whatever order or however often events arrived. The streams
+themselves keep nothing but their place in the landed files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,34 +64,33 @@ def position_board(events: DataFrame) -> DataFrame:
     )
 
 
-def follow(updates: DataFrame, base: str) -> DataFrame:
-    """Run an aggregating stream over everything landed so far, resuming from the checkpoint under
-    ``base``, and read back all aggregates it has written there."""
+def follow(events: DataFrame, aggregate: Callable[[DataFrame], DataFrame], base: str) -> DataFrame:
+    """Aggregate everything landed so far batch by batch, resuming from the checkpoint under ``base``, and
+    read back all aggregates written there."""
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{base}/updates/batch={batch_id}")
+        aggregate(rows).write.mode("overwrite").parquet(f"{base}/updates/batch={batch_id}")
 
     query = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{base}/checkpoint")
+        events.writeStream.option("checkpointLocation", f"{base}/checkpoint")
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return updates.sparkSession.read.schema(updates.schema).parquet(f"{base}/updates")
+    return events.sparkSession.read.schema(aggregate(events).schema).parquet(f"{base}/updates")
 
 
 def track_positions(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     """Current positions after every delivery landed under ``landing``."""
     stream = delivery_stream(spark, schema, landing, files_per_batch)
-    return position_board(follow(latest_events(position_events(stream)), base))
+    return position_board(follow(position_events(stream), latest_events, base))
 
 
 def track_laps(spark: SparkSession, landing: str, schema: T.StructType, base: str, files_per_batch: int = 32) -> DataFrame:
     """The lap board after every delivery landed under ``landing``; corrections replace earlier laps."""
     stream = delivery_stream(spark, schema, landing, files_per_batch)
-    return lap_board(follow(latest_laps(lap_deliveries(stream)), base))
+    return lap_board(follow(lap_deliveries(stream), latest_laps, base))
 
 
 def live_position_tracker(spark: SparkSession, root: str) -> DataFrame:

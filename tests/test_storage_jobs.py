@@ -208,3 +208,14 @@ def test_payload_counts_and_backfill_report_are_stored(spark):
     report = pipeline.backfill(spark, lake.result_pages, target, 2025, 2025)
     assert {r.table_name for r in report.collect()} == {"results", "driver_standings", "constructor_standings"}
     assert_same(spark_rows(spark.read.parquet(f"{target}/backfill_report")), spark_rows(report))
+
+
+def test_a_long_backlog_of_deliveries_lands_in_few_files_and_keeps_no_stream_state(spark):
+    rows = [(1, 7, n, n, 80.0 + n, False) for n in range(1, 301)]
+    feed = spark.createDataFrame(rows, "session_key long, driver_number int, lap_number int, fetch_id long, lap_duration double, is_pit_out_lap boolean")
+    base = fresh("backlog")
+    land_deliveries(feed, f"{base}/landing")
+    landed = [os.path.join(folder, f) for folder, _, files in os.walk(f"{base}/landing") for f in files if f.endswith(".parquet")]
+    assert len(landed) <= 8
+    assert list(map(tuple, live.track_laps(spark, f"{base}/landing", feed.schema, base).collect())) == [(1, 7, 300, 380.0, 81.0)]
+    assert not os.path.exists(f"{base}/checkpoint/state")
