@@ -219,3 +219,13 @@ def test_a_long_backlog_of_deliveries_lands_in_few_files_and_keeps_no_stream_sta
     assert len(landed) <= 8
     assert list(map(tuple, live.track_laps(spark, f"{base}/landing", feed.schema, base).collect())) == [(1, 7, 300, 380.0, 81.0)]
     assert not os.path.exists(f"{base}/checkpoint/state")
+
+
+def test_position_tracker_follows_a_long_backlog_in_one_batch(spark):
+    rows = [(n, 1, 7, f"2025-03-16T04:{n // 60:02}:{n % 60:02}+00:00", n % 20 + 1) for n in range(300)]
+    feed = spark.createDataFrame(rows, "fetch_id long, session_key long, driver_number int, date string, position int")
+    base = fresh("positions-backlog")
+    land_deliveries(feed, f"{base}/landing")
+    board = live.track_positions(spark, f"{base}/landing", feed.schema, base)
+    assert [(r.position, r.events) for r in board.collect()] == [(20, 300)]
+    assert os.listdir(f"{base}/updates") == ["batch=0"]
