@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import ranked, read_table, sql_type, stored
@@ -16,19 +16,28 @@ from paddock.llm.tables import ranked, read_table, sql_type, stored
 SHARDS = 40
 #: Each column is cut into 2 ** BITS ranges that hold about as many rows each.
 BITS = 5
-#: Rows that the cut points of strings are taken from.
-SAMPLED_ROWS = 10_000
+#: Distinct strings whose counts are added up in one task.
+STRINGS = 1_000_000
 
 
-def text_order(rows: DataFrame, column: str, bits: int = BITS) -> Column:
+def text_order(rows: DataFrame, column: str, bits: int = BITS, strings: int = STRINGS) -> Column:
     """A number that orders strings: how many cut points, taken from whole strings, are not above them.
 
-    The cut points are quantiles of a fixed random choice of rows. Nulls count as empty.
+    The cut points are the quantiles of all rows. Each distinct string is counted once and only the cut points
+    reach the driver, with one total per ``strings`` distinct strings. Nulls count as empty.
     """
     text = F.coalesce(column, F.lit(""))
-    found = sorted(r[0] for r in rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_ROWS).select(text).collect())
-    cuts = sorted({found[len(found) * i // 2**bits] for i in range(1, 2**bits)}) if found else []
-    return sum(((text >= F.lit(cut)).cast("double") for cut in cuts), F.lit(0.0))
+    counts = ranked(rows.groupBy(text.alias("text")).agg(F.count("*").alias("n")), ["text"], "string-counts")
+    counts = counts.withColumn("part", F.expr(f"cast(rank div {strings} as int)"))
+    sizes = [r["n"] for r in counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect()]
+    if not sizes:
+        return F.lit(0.0)
+    before = [sum(sizes[:part]) for part in range(len(sizes))]
+    end = F.get(F.lit(before), F.col("part")) + F.sum("n").over(Window.partitionBy("part").orderBy("rank"))
+    quantiles = F.lit([sum(sizes) * i // 2**bits for i in range(1, 2**bits)])
+    holds = F.exists(quantiles, lambda place: (place < F.col("end")) & (place >= F.col("end") - F.col("n")))
+    cuts = counts.withColumn("end", end).where(holds).select("text").collect()
+    return sum(((text >= F.lit(cut)).cast("double") for cut, in cuts), F.lit(0.0))
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -119,6 +119,15 @@ def test_shards_tell_sources_with_a_long_common_start_apart(spark):
     assert len({(r["shard"], r["doc_id"] % 4) for r in shards}) == 4
 
 
+@pytest.mark.parametrize("strings", [7, 1000])
+def test_strings_are_cut_at_the_quantiles_of_all_rows(spark, strings):
+    texts = sorted(f"{i * 7919 % 12_007:05}" if i % 3 else "06000" for i in range(12_007))
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, source string")
+    cuts = sorted({texts[len(texts) * i // 4] for i in range(1, 4)})
+    placed = rows.select("source", curve_shards.text_order(rows, "source", 2, strings * 10).alias("place")).collect()
+    assert all(r["place"] == sum(r["source"] >= cut for cut in cuts) for r in placed)
+
+
 def test_shared_secrets_are_examples_and_own_ones_are_redacted(spark):
     shared, own = "password = example-of-all", "token: 0123456789abcdef0123456789abcdef"  # made up
     rows = spark.createDataFrame([(i, f"ß {shared}", "en", f"s{i}") for i in range(4)] + [(9, f"x {own} y", None, None), (10, None, "en", "s1")],
