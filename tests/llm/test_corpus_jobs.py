@@ -22,6 +22,7 @@ from paddock.llm import (
     row_packing,
     secret_ownership,
     stream_packing,
+    tables,
     token_ids,
     toxicity,
 )
@@ -219,6 +220,16 @@ def test_components_equal_brute_force(spark, odd, no_documents, group_size, popu
         assert group_jaccard.similar_documents(no_documents).isEmpty()
 
 
+def test_superseded_tables_are_deleted(spark):
+    import os
+
+    kept, _ = tables.stored_for_now(spark.range(3).toDF("a"), "kept")
+    rows, delete = tables.stored_for_now(spark.range(3).toDF("a"), "superseded")
+    folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+    delete()
+    assert not os.path.exists(folder) and kept.count() == 3
+
+
 def test_repeated_passages_survive_shifts(spark, no_documents):
     passage = prose(40, 70)
     rows = documents(spark, [f"{prose(41, 33)} {passage} {prose(42, 40)}", prose(43, 200), f"x {passage}", None, ""])
