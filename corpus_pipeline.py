@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import decontamination, group_jaccard, secret_ownership, stream_packing, toxicity
-from paddock.llm.tables import read_table, stored
+from paddock.llm.tables import free_shuffles, read_table, stored
 from paddock.llm.token_ids import vocabulary
 
 
@@ -53,4 +53,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-')}")
+        free_shuffles(spark)
     return docs

@@ -220,6 +220,14 @@ def test_components_equal_brute_force(spark, odd, no_documents, group_size, popu
         assert group_jaccard.similar_documents(no_documents).isEmpty()
 
 
+def test_matches_with_groups_come_in_blocks_of_few_documents():
+    rows = np.arange(1000, dtype=np.int64) << group_jaccard.SKIP_BITS + group_jaccard.NEED_BITS | 1 << group_jaccard.NEED_BITS | 1
+    batch = group_jaccard.record("tokens binary, rows binary", tokens=[np.zeros(1000, np.uint64).tobytes()], rows=[rows.tobytes()])
+    opened = [r for b in group_jaccard.matches_with_groups(iter([batch]), 10) for r in b.to_pylist()]
+    assert max(len(set(np.frombuffer(r["rows"], np.int64))) for r in opened) <= 128
+    assert sum(len(r["rows"]) // 8 for r in opened) == 10 * sum(range(100))
+
+
 def test_superseded_tables_are_deleted(spark):
     import os
 
