@@ -229,3 +229,13 @@ def test_position_tracker_follows_a_long_backlog_in_one_batch(spark):
     board = live.track_positions(spark, f"{base}/landing", feed.schema, base)
     assert [(r.position, r.events) for r in board.collect()] == [(20, 300)]
     assert os.listdir(f"{base}/updates") == ["batch=0"]
+
+
+def test_a_first_load_of_laps_is_not_read_back(spark, monkeypatch):
+    reads = []
+    monkeypatch.setattr(pipeline, "read_stored", lambda *a: reads.append(a[1]) or read_stored(*a))
+    stored = pipeline.write_replace_partitions(spark, data_dir("sf0.001"))
+    assert len(reads) == 1
+    lake = RaceLake(spark, data_dir("sf0.001"))
+    listed = lake.lap_feed.join(lake.race_sessions.select("session_key").distinct(), "session_key")
+    assert sum(r.rows_stored for r in stored.collect()) == listed.count()
