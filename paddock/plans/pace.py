@@ -18,31 +18,43 @@ from paddock.sources.sinks import replace_partitions
 STINT = ["session_key", "driver_number", "stint_number"]
 #: Fewest laps in a phase, and the squared seconds that another phase must save.
 LEAST_LAPS, PENALTY = 3, 1.0
+#: Lap times that are split together.
+TIMES_AT_ONCE = 1 << 20
 
 
 def phase_ends(times: np.ndarray, penalty: float) -> list[int]:
-    """Where to split lap times into phases: the number of laps up to the end of each.
+    """Where to split the lap times of one stint into phases: the number of laps up to the end of each."""
+    return alike_phase_ends(times[np.newaxis], penalty)[0]
+
+
+def alike_phase_ends(times: np.ndarray, penalty: float) -> list[list[int]]:
+    """The same for several stints of equally many laps, one to a row.
 
     Every phase costs its squared distance from its mean plus ``penalty``. Working back from the last lap,
     the best split of the rest is known for each lap at which a phase may begin. Ties go to fewer phases, then to
     the earliest break.
     """
-    laps = len(times)
-    centred = times - times.mean()
-    sums, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (centred, centred * centred))
-    best: dict[int, tuple[float, int, int]] = {laps: (0.0, 0, laps)}
+    stints, laps = times.shape
+    if laps < LEAST_LAPS:
+        return [[laps] if laps else [] for _ in times]
+    centred = times - times.mean(axis=1, keepdims=True)
+    sums, squares = (np.pad(np.cumsum(x, axis=1), ((0, 0), (1, 0))) for x in (centred, centred * centred))
+    cost, phases, ends = np.zeros((stints, laps + 1)), np.zeros((stints, laps + 1), int), np.full((stints, laps + 1), laps)
     for start in range(laps - LEAST_LAPS, -1, -1):
-        ends = [end for end in range(start + LEAST_LAPS, laps + 1) if end in best]
-        best[start] = min(
-            (round(squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start) + penalty + best[end][0], 9), 1 + best[end][1], end)
-            for end in ends)
-    if 0 not in best:
-        return [laps]
-    ends, at = [], 0
-    while at < laps:
-        at = best[at][2]
-        ends.append(at)
-    return ends
+        stops = np.append(np.arange(start + LEAST_LAPS, laps - LEAST_LAPS + 1), laps)
+        own = squares[:, stops] - squares[:, [start]] - (sums[:, stops] - sums[:, [start]]) ** 2 / (stops - start)
+        total = np.round(own + penalty + cost[:, stops], 9)
+        cost[:, start] = total.min(axis=1)
+        count = np.where(total == cost[:, [start]], 1 + phases[:, stops], laps + 1)
+        phases[:, start] = count.min(axis=1)
+        ends[:, start] = stops[count.argmin(axis=1)]
+    out = []
+    for row in ends.tolist():
+        own_ends = [row[0]]
+        while own_ends[-1] < laps:
+            own_ends.append(row[own_ends[-1]])
+        out.append(own_ends)
+    return out
 
 
 def pace_phases(laps: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -54,7 +66,12 @@ def pace_phases(laps: DataFrame, penalty: float = PENALTY) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def split(times: pd.Series) -> pd.Series:
-        return times.map(lambda own: phase_ends(np.asarray(own, float), penalty))
+        ends = pd.Series(index=times.index, dtype=object)
+        for laps, alike in times.groupby(times.map(len)):
+            for at in range(0, len(alike), step := max(1, TIMES_AT_ONCE // max(laps, 1))):
+                part = alike.iloc[at:at + step]
+                ends[part.index] = pd.Series(alike_phase_ends(np.stack(part.to_list()).astype(float), penalty), part.index)
+        return ends
 
     runs = laps.groupBy(*STINT).agg(F.array_sort(F.collect_list(F.struct("lap_number", "corrected"))).alias("laps"))
     cut = runs.select(*STINT, "laps", split("laps.corrected").alias("ends"))

@@ -164,6 +164,11 @@ def test_phases_are_the_cheapest_split():
             assert pace.phase_ends(times, penalty) == (min(options)[2] if options else [laps])
 
 
+def test_stints_of_equal_length_are_split_together():
+    times = np.round(np.random.default_rng(5).normal(90, 1, (50, 14)), 1)
+    assert pace.alike_phase_ends(times, 0.5) == [pace.phase_ends(own, 0.5) for own in times]
+
+
 def test_phases_cover_each_stint(spark):
     lake = RaceLake(spark, data_dir("odd"))
     grand_prix = lake.only_sessions(gold.race_sessions_only(lake.sessions))
