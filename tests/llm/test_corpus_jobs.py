@@ -280,6 +280,27 @@ def test_versions_are_compared_row_by_row(spark):
     assert near == sorted([(7, len(text), True, True), (7, len(text), False, False), (0, len(other), False, False), (7, 0, True, False)])
 
 
+def test_mixer_goes_on_learning_after_each_bit_of_a_word():
+    rng = np.random.default_rng(3)
+    mixer = context_mixing.Mixer(rng.integers(0, 50, 2 * context_mixing.TABLE).astype(np.float32))
+    words = [b"a", b"lap", b"undercut", b"pit" * 30]
+    expected = []
+    for word in words:
+        (slots, bits, place, _), = context_mixing.spelling([word])
+        total = 0.0
+        for at, (slot, bit) in enumerate(zip(slots, bits.tolist())):
+            if at % context_mixing.RUN_BITS == 0:
+                learned = np.zeros(slots.shape[1])
+            guess = mixer.odds[slot]
+            gate = place[at] * (len(context_mixing.SEEN) + 1) + mixer.seen[slot[-1]]
+            one = 1 / (1 + math.exp(-guess @ (mixer.weights[gate] + learned)))
+            total += math.log(one if bit else 1 - one)
+            learned += 0.05 * (bit - one) * guess
+        expected.append(total)
+    assert np.allclose(mixer.cost(words, 0.05), expected, rtol=1e-5)
+    assert not np.allclose(mixer.cost(words, 0.0), expected, rtol=1e-3)
+
+
 def test_scores_beat_word_counts_on_held_out_documents(spark, odd, no_documents):
     common = prose(60, 300).split()
     rng = random.Random(1)
