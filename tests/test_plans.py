@@ -60,3 +60,10 @@ def test_lap_scan_reads_only_needed_columns(spark):
     plan = plan_of(gold.best_lap(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "lap_feed" in line and "ReadSchema" in line]
     assert scans and all("segments_sector_1" not in s and "i1_speed" not in s for s in scans), scans
+
+
+def test_laps_are_sorted_once_after_the_shuffle(spark):
+    from paddock.plans import silver
+
+    plan = plan_of(silver.silver_laps(spark, data_dir("sf0.001"))).splitlines()
+    assert sum("Sort [" in line and "lap_number" in line for line in plan) == 1
