@@ -239,3 +239,24 @@ def test_a_first_load_of_laps_is_not_read_back(spark, monkeypatch):
     lake = RaceLake(spark, data_dir("sf0.001"))
     listed = lake.lap_feed.join(lake.race_sessions.select("session_key").distinct(), "session_key")
     assert sum(r.rows_stored for r in stored.collect()) == listed.count()
+
+
+def test_a_batch_is_computed_once_and_its_folders_are_listed_in_few_tasks(spark, tmp_root):
+    RaceLake(spark, data_dir("sf0.001"))
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).withColumn("session_key", F.col("id") % 100).mapInArrow(count, "id long, session_key long")
+    assert sinks.replace_partitions(rows, f"{tmp_root}/once", ["session_key"])
+    assert seen.value == 500
+    spark.sparkContext.setJobGroup("listing", "")
+    stored = sinks.read_stored(spark, f"{tmp_root}/once", rows)
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert max(status.getStageInfo(s).numTasks for s in stages) <= 64
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stored.count() == 500
