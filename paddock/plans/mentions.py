@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import concat_name
 from paddock.functions.text import words
 from paddock.operators.dedup import latest_per_key
+from paddock.session import work_path
+from paddock.sources.sinks import overwrite_table, read_stored
 
 #: The same words as ``paddock.functions.text.WORD`` finds.
 WORD = re.compile(r"[^\W_]+")
@@ -44,28 +46,33 @@ def names_at(text: list[str], trie: dict) -> Iterator[tuple[int, int]]:
 
 
 def names_in_articles(articles: DataFrame, names: DataFrame) -> DataFrame:
-    """Each name that an article mentions, and how often: doc_id, name, mentions.
+    """Each name that an article mentions, and how often: doc_id, dates, name, mentions.
 
-    ``articles`` has doc_id and text; ``names`` has ``name``, lower-case words with one space between them.
+    ``articles`` has doc_id, text and published, which comes back in ``dates`` so that no article is looked up again; ``names`` has ``name``, lower-case words with one space between them.
     Reading from the left, the longest name that starts at a word counts and reading goes on after it.
-    Texts stay where they are; only the few words that may be names are shuffled.
+    Texts stay where they are; only the few words that may be names are shuffled, in one row per article.
     """
     names = names.select("name").where("name <> ''").distinct()
     rounds = -(-names.count() // NAMES_AT_ONCE)
-    texts = articles.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-    found = texts.select("doc_id", F.lit(0).alias("at"), F.lit(0).alias("length"), F.lit("").alias("name")).limit(0)
+    texts = articles.select("doc_id", "published", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    hits = F.array().cast("array<struct<at: int, length: int, name: string>>")
+    found = texts.select("doc_id", "published", hits.alias("hits")).limit(0)
     schema = found.schema
+    hit_type = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("name", pa.string())]))
 
     def search(trie: dict):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = []
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, dates, rows = [], [], []
+                for doc_id, published, text in zip(*(c.to_pylist() for c in batch.columns)):
                     own = WORD.findall(text)
-                    rows += [(doc_id, at, n, " ".join(own[at:at + n])) for at, n in names_at(own, trie)]
-                columns = zip(*rows) if rows else [[]] * 4
-                kinds = (batch.schema.field(0).type, pa.int32(), pa.int32(), pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=schema.names)
+                    named = [(at, n, " ".join(own[at:at + n])) for at, n in names_at(own, trie)]
+                    if named:
+                        ids.append(doc_id)
+                        dates.append(published)
+                        rows.append(named)
+                kinds = (batch.schema.field(0).type, batch.schema.field(1).type, hit_type)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip((ids, dates, rows), kinds)], names=schema.names)
 
         return run
 
@@ -73,18 +80,20 @@ def names_in_articles(articles: DataFrame, names: DataFrame) -> DataFrame:
         # All names with the same first word share a trie, so the longest one at a word is known at once.
         own = names.where(F.pmod(F.xxhash64(F.substring_index("name", " ", 1)), F.lit(rounds)) == part)
         found = found.union(texts.mapInArrow(search(name_trie([r["name"].split(" ") for r in own.collect()])), schema))
-    return without_overlaps(found).groupBy("doc_id", "name").agg(F.count("*").alias("mentions"))
+    names_read = without_overlaps(found)
+    counted = F.transform(F.array_distinct("names"), lambda name: F.struct(
+        name.alias("name"), F.size(F.filter("names", lambda other: other == name)).cast("long").alias("mentions")))
+    return names_read.select("doc_id", "dates", F.inline(counted))
 
 
 def without_overlaps(found: DataFrame) -> DataFrame:
-    """Drop names that start within one that counts, from left to right."""
-    hit = F.struct("at", "length", "name")
+    """The names of each article, without those that start within one that counts, from left to right."""
     start = F.struct(F.lit(0).alias("free"), F.array().cast("array<string>").alias("names"))
     read = F.aggregate(
-        F.array_sort(F.collect_list(hit)), start,
+        F.array_sort(F.flatten(F.collect_list("hits"))), start,
         lambda done, x: F.when(x["at"] < done["free"], done).otherwise(
             F.struct((x["at"] + x["length"]).alias("free"), F.concat(done["names"], F.array(x["name"])).alias("names"))))
-    return found.groupBy("doc_id").agg(read["names"].alias("names")).select("doc_id", F.explode("names").alias("name"))
+    return found.groupBy("doc_id").agg(F.collect_set("published").alias("dates"), read["names"].alias("names"))
 
 
 def named_drivers(results: DataFrame) -> DataFrame:
@@ -107,13 +116,19 @@ def link_articles(articles: DataFrame, results: DataFrame) -> DataFrame:
     date; an article without a date names no races.
     """
     drivers, races = named_drivers(results), named_races(results)
-    found = names_in_articles(articles, drivers.select("name").union(races.select("name")))
+    mentioned = names_in_articles(articles, drivers.select("name").union(races.select("name")))
+    # Stored, since both kinds of links use it and articles should be read through only once.
+    path = work_path(articles.sparkSession, "mentions")
+    overwrite_table(mentioned, path)
+    # Dealt out anew: a file holds so many mentions that their sums would fill a task's memory.
+    found = read_stored(articles.sparkSession, path, mentioned).repartition("doc_id")
     people = found.join(drivers, "name").select("doc_id", F.lit("driver").alias("kind"), "series", F.col("driver_id").alias("target"), "mentions")
     # Each race counts from its own date until the next one of its name.
     latest = latest_per_key(races, ["name", "series", "race_date"], [F.col("year").desc(), F.col("round").desc()])
     following = F.lead("race_date").over(Window.partitionBy("name", "series").orderBy("race_date"))
     spans = latest.withColumn("following", following)
-    dated = found.join(articles.select("doc_id", "published").distinct(), "doc_id").join(spans, "name")
+    # Races are few beside mentions. The other way round, all mentions would be held by the one task that has the races.
+    dated = found.withColumn("published", F.explode("dates")).join(F.broadcast(spans), "name")
     current = (F.col("race_date") <= F.col("published")) & (F.col("following").isNull() | (F.col("published") < F.col("following")))
     events = dated.where(current).select("doc_id", F.lit("race").alias("kind"), "series", F.concat_ws("-", "year", "round").alias("target"), "mentions")
     return people.union(events).groupBy("doc_id", "kind", "series", "target").agg(F.sum("mentions").alias("mentions"))

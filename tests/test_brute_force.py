@@ -49,6 +49,8 @@ def test_the_longest_name_wins_and_races_are_the_latest(spark, monkeypatch, name
     assert found == {
         (1, "driver", "a", "ann_lee_roy", 1), (1, "driver", "a", "ann_lee", 2), (1, "driver", "a", "ann_lee_2", 2), (1, "race", "b", "2024-9", 1),
         (2, "race", "a", "2025-1", 2), (2, "driver", "b", "zoe", 1), (5, "driver", "a", "ann_lee", 1), (5, "driver", "a", "ann_lee_2", 1)}
+    links = mentions.link_articles(articles, results(spark))
+    assert "MapInArrow" not in links._jdf.queryExecution().executedPlan().toString()  # texts are read through once, not for each kind
     assert mentions.link_articles(articles.limit(0), results(spark)).isEmpty()
     assert mentions.link_articles(articles, results(spark).limit(0)).isEmpty()
 
