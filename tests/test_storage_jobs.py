@@ -260,3 +260,17 @@ def test_a_batch_is_computed_once_and_its_folders_are_listed_in_few_tasks(spark,
     assert max(status.getStageInfo(s).numTasks for s in stages) <= 64
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert stored.count() == 500
+
+
+def test_large_batches_keep_one_file_for_each_session(spark, tmp_root):
+    RaceLake(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    rows = spark.range(0, 400_000, 1, 8).select(F.xxhash64("id").alias("value"), (F.col("id") % 40).alias("session_key"))
+    try:
+        # Far less than a task's share of the batch, but more than one session has.
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+        assert sinks.replace_partitions(rows, f"{tmp_root}/large", ["session_key"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f for _, _, names in os.walk(f"{tmp_root}/large") for f in names if f.endswith(".parquet")]
+    assert len(files) == 40
