@@ -43,6 +43,11 @@ class IncrementalLaps:
         path = f"{self.base}/laps"
         return read_stored(self.spark, path, empty) if path_exists(self.spark, path) else empty
 
+    def stored_sessions(self, batch: DataFrame) -> DataFrame:
+        """The stored laps of the sessions in a batch. Only their partitions are read: their keys, one for each
+        session, are sent to every task."""
+        return self.state().join(F.broadcast(batch.select("session_key").distinct()), "session_key", "left_semi")
+
     def step(self, feed: DataFrame, deliveries_per_batch: int) -> bool:
         """Apply the next batch of deliveries; return False when nothing new is left."""
         done = self.progress()
@@ -52,10 +57,7 @@ class IncrementalLaps:
             return False
         upper = ids[-1]
         batch = new.filter(F.col("fetch_id") <= upper)
-        touched = batch.select("session_key").distinct()
-        merged = latest_per_key(
-            self.state().join(touched, "session_key", "left_semi").unionByName(batch), LAP_KEY, [F.col("fetch_id").desc()]
-        )
+        merged = latest_per_key(self.stored_sessions(batch).unionByName(batch), LAP_KEY, [F.col("fetch_id").desc()])
         # Written elsewhere first: a table can't be read and replaced in one step.
         staged = f"{self.base}/staged/upto={upper}"
         merged.write.mode("overwrite").parquet(staged)

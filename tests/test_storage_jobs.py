@@ -274,3 +274,16 @@ def test_large_batches_keep_one_file_for_each_session(spark, tmp_root):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
     files = [f for _, _, names in os.walk(f"{tmp_root}/large") for f in names if f.endswith(".parquet")]
     assert len(files) == 40
+
+
+def test_a_delivery_reads_only_the_stored_laps_of_its_sessions(spark):
+    rows = [(session, 7, 1, session, 90.0) for session in range(1, 7)]
+    feed = spark.createDataFrame(rows, "session_key long, driver_number int, lap_number int, fetch_id long, lap_duration double")
+    base = fresh("pruned")
+    landed = f"{base}/feed"
+    feed.write.parquet(landed)
+    job = IncrementalLaps(spark, base, feed.schema)
+    job.run(spark.read.parquet(landed))
+    stored = job.stored_sessions(spark.read.parquet(landed).filter("fetch_id > 5"))
+    assert [r.session_key for r in stored.collect()] == [6]
+    assert "dynamicpruning" in stored._jdf.queryExecution().executedPlan().toString()
