@@ -54,18 +54,20 @@ def land_timing_feeds(
     race_sessions: DataFrame,
     target: str,
     types: Sequence[str] = DEFAULT_SESSION_TYPES,
+    partition_cols: Sequence[str] = ("year", "session_key"),
 ) -> DataFrame:
     """Land each timing feed into ``target/<feed>`` partitioned by (year, session_key).
 
     Only the sessions present in the batch are replaced; an empty batch writes nothing; a missing
     table is created; every row keeps its fetch_id (arrival order). Returns rows landed per feed
-    and session, counted from the stored partitions of the batch's sessions.
+    and session, counted from the stored partitions of the batch's sessions. With ``partition_cols`` of
+    just the year, whole seasons are replaced, which suits loads of everything: they make far fewer files.
     """
     counts = None
     for name, feed in feeds.items():
         rows = kept_rows(feed, race_sessions, types)
         path = f"{target.rstrip('/')}/{name}"
-        if not replace_partitions(rows, path, ["year", "session_key"]):
+        if not replace_partitions(rows, path, partition_cols):
             continue
         stored = read_stored(spark, path, rows)
         touched = rows.select("session_key").distinct()
@@ -395,13 +397,13 @@ def register_layers(spark: SparkSession, lake: RaceLake, target: str) -> DataFra
     feeds = {name: lake.raw(raw) for name, raw in TIMING_FEEDS.items()}
     land_sessions(spark, lake.race_sessions, f"{bronze}/sessions")
     land_driver_payloads(spark, lake.driver_payloads, f"{bronze}/drivers")
-    land_timing_feeds(spark, feeds, lake.race_sessions, bronze)
+    land_timing_feeds(spark, feeds, lake.race_sessions, bronze, partition_cols=LAYER_PARTITIONS)
     land_result_pages(spark, lake.result_pages, bronze)
     refresh(spark, lake, target)
 
     silver = {name: getattr(lake, name) for name in SILVER_TABLES}
     tables = [("bronze", "sessions", lake.race_sessions, ["year"]), ("bronze", "drivers", bronze_drivers_frame(lake.driver_payloads), ["session_key"])]
-    tables += [("bronze", name, kept_rows(feed, lake.race_sessions), ["year", "session_key"]) for name, feed in feeds.items()]
+    tables += [("bronze", name, kept_rows(feed, lake.race_sessions), LAYER_PARTITIONS) for name, feed in feeds.items()]
     tables += [("bronze", name, df, ["series", "year"]) for name, df in result_tables(lake.result_pages).items()]
     tables += [("silver", name, df, LAYER_PARTITIONS) for name, df in silver.items()]
     tables += [("gold", name, gold_frame(name, silver), LAYER_PARTITIONS) for name in GOLD_INPUTS]

@@ -40,3 +40,14 @@ def test_layer_tables_are_read_by_name_and_follow_new_data(spark):
     spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("taken_name")
     with pytest.raises(ValueError):
         pipeline.point_table(spark, "taken_name", "/nowhere", lake.laps)
+
+
+def test_layer_tables_have_a_partition_for_each_season_not_for_each_session(spark):
+    lake, target = RaceLake(spark, data_dir("sf0.001")), work_path(spark, "test-seasons")
+    pipeline.register_layers(spark, lake, target)
+    seasons = {r.year for r in lake.race_sessions.select("year").distinct().collect()}
+    for table in pipeline.TIMING_FEEDS:
+        stored = spark.sql(f"SHOW PARTITIONS bronze_{table}").collect()
+        assert {r.partition for r in stored} <= {f"year={year}" for year in seasons}
+        kept = pipeline.kept_rows(lake.raw(pipeline.TIMING_FEEDS[table]), lake.race_sessions)
+        assert spark.table(f"bronze_{table}").count() == kept.count()
